@@ -98,3 +98,14 @@ def close_open_runs(
 def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run with the highest id."""
     return latest_row(table(spark, data_dir, "runs"), "id")
+COUNT_LOG_BY_TARGET_SQL = r"""
+WITH c AS (
+  SELECT CASE WHEN source LIKE '%?%' THEN
+      CASE WHEN len(list_filter(string_split(split_part(source, '?', 2), '&'),
+                                lambda p: NOT regexp_matches(p, '^(user|password)(=|$)'))) > 0
+           THEN split_part(source, '?', 1) || '?' || array_to_string(list_filter(string_split(split_part(source, '?', 2), '&'),
+                                lambda p: NOT regexp_matches(p, '^(user|password)(=|$)')), '&')
+           ELSE split_part(source, '?', 1) END
+    ELSE source END AS source, amount FROM run_counts)
+SELECT source, sum(amount) AS amount FROM c GROUP BY source
+"""

@@ -72,3 +72,23 @@ def goods_feed_distinct_archive(spark: SparkSession, data_dir: str, root: str |
     base = root or work_dir(spark, "distinct_archive")
     distinct_archive_stream(feed_stream(spark, data_dir, "goods_feed"), f"{base}/archive", f"{base}/checkpoint")
     return read_distinct_archive(spark, f"{base}/archive")
+
+
+# Reference SQL (DuckDB) over the input tables for the feed jobs.
+GOODS_FEED_ARCHIVE_SQL = "SELECT body AS line FROM goods_feed"
+LOGISTICS_FEED_ARCHIVE_SQL = "SELECT body AS line FROM logistics_feed"
+STAMPED_FEED_ARCHIVE_SQL = "SELECT '2026-03-29 12:00:00:' || body AS line FROM goods_feed"
+FEED_BATCH_COUNTS_SQL = (
+    "SELECT date_trunc('second', recv_ts) AS window_start, date_trunc('second', recv_ts) + INTERVAL 1 SECOND AS window_end, "
+    "count(*) AS events FROM goods_feed GROUP BY 1"
+)
+GOODS_FEED_DISTINCT_ARCHIVE_SQL = "SELECT min(recv_ts) AS recv_ts, body AS line FROM goods_feed GROUP BY body"
+FEED_STREAM_FAN_OUT_SQL = r"""
+SELECT 'archive' AS target, count(*) AS rows FROM goods_feed
+UNION ALL
+SELECT 'changes', count(*) FROM goods_feed
+WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND regexp_matches(body, '^\s*\{')
+  AND json_type(body, '$.seq') IN ('BIGINT', 'UBIGINT') AND json_type(body, '$.goods_id') IN ('BIGINT', 'UBIGINT')
+  AND json_type(body, '$.op') = 'VARCHAR'
+  AND lower(trim(json_extract_string(body, '$.op'))) IN ('insert', 'update', 'delete')
+"""

@@ -123,3 +123,69 @@ def goods_change_window_counts_watermarked(
     feed = read_event_stream(spark, f"{data_dir.rstrip('/')}/goods_feed.parquet")
     window_counts_stream(feed, f"{base}/counts", f"{base}/checkpoint", "10 minutes", delay)
     return spark.read.parquet(f"{base}/counts")
+
+
+# Reference SQL (DuckDB) over the input tables for the goods jobs.
+GOODS_CHANGES_SQL = r"""
+SELECT recv_ts, host, body,
+  TRY_CAST(json_extract_string(body, '$.seq') AS BIGINT) AS seq,
+  lower(trim(json_extract_string(body, '$.op'))) AS op,
+  TRY_CAST(json_extract_string(body, '$.goods_id') AS BIGINT) AS goods_id,
+  CASE WHEN json_type(body, '$.name') = 'VARCHAR' THEN json_extract_string(body, '$.name') END AS name,
+  CASE WHEN json_type(body, '$.qty') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(body, '$.qty') AS INTEGER) END AS qty,
+  CASE WHEN json_type(body, '$.depot') = 'VARCHAR' THEN json_extract_string(body, '$.depot') END AS depot,
+  CASE WHEN json_type(body, '$.ts') = 'VARCHAR'
+       THEN CAST(try_strptime(json_extract_string(body, '$.ts'), '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AT TIME ZONE 'UTC' END AS event_ts
+FROM goods_feed
+WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND regexp_matches(body, '^\s*\{')
+  AND json_type(body, '$.seq') IN ('BIGINT', 'UBIGINT') AND json_type(body, '$.goods_id') IN ('BIGINT', 'UBIGINT')
+  AND json_type(body, '$.op') = 'VARCHAR'
+  AND lower(trim(json_extract_string(body, '$.op'))) IN ('insert', 'update', 'delete')
+"""
+GOODS_CHANGES_PARSE_SQL = (
+    "SELECT recv_ts, host, seq, op, goods_id, name, qty, depot, event_ts FROM (" + GOODS_CHANGES_SQL + ")"
+)
+GOODS_FEED_REJECTS_SQL = (
+    "SELECT recv_ts, host, body FROM goods_feed EXCEPT ALL SELECT recv_ts, host, body FROM ("
+    + GOODS_CHANGES_SQL + ")"
+)
+_LATEST_SQL = (
+    "SELECT goods_id, max(seq) AS seq, arg_max(struct_pack(op := op, name := name, qty := qty, depot := depot), seq) AS c "
+    "FROM ({changes}) GROUP BY goods_id"
+)
+_SYNC_SQL = (
+    "WITH l AS (" + _LATEST_SQL + "), "
+    "w AS (SELECT l.* FROM l LEFT JOIN goods_stock s USING (goods_id) WHERE s.goods_id IS NULL OR l.seq > s.last_seq) "
+    "SELECT s.goods_id, s.name, s.qty, s.depot, s.last_seq FROM goods_stock s "
+    "WHERE s.goods_id NOT IN (SELECT goods_id FROM w) "
+    "UNION ALL SELECT goods_id, c.name, c.qty, c.depot, seq FROM w WHERE c.op <> 'delete'"
+)
+GOODS_STOCK_SYNC_SQL = _SYNC_SQL.format(changes=GOODS_CHANGES_SQL)
+GOODS_STOCK_SYNC_UNTIL_SQL = _SYNC_SQL.format(
+    changes="SELECT * FROM (" + GOODS_CHANGES_SQL + ") WHERE recv_ts < TIMESTAMPTZ '2026-03-15 00:00:00+00'"
+)
+GOODS_STOCK_TOMBSTONES_SQL = (
+    "WITH l AS (" + _LATEST_SQL.format(changes=GOODS_CHANGES_SQL) + ") "
+    "SELECT l.goods_id, l.seq FROM l LEFT JOIN goods_stock s USING (goods_id) "
+    "WHERE l.c.op = 'delete' AND (s.goods_id IS NULL OR l.seq > s.last_seq)"
+)
+GOODS_CHANGE_WINDOW_COUNTS_SQL = (
+    "WITH o AS (SELECT seq, min(event_ts) AS t, arg_min(op, event_ts) AS op FROM (" + GOODS_CHANGES_SQL + ") "
+    "WHERE event_ts IS NOT NULL GROUP BY seq) "
+    "SELECT to_timestamp(floor(epoch(t) / 600) * 600) AS window_start, count(*) AS changes, "
+    "count(*) FILTER (WHERE op = 'insert') AS inserts, count(*) FILTER (WHERE op = 'update') AS updates, "
+    "count(*) FILTER (WHERE op = 'delete') AS deletes FROM o GROUP BY 1"
+)
+GOODS_CHANGE_TOP_KEYS_SQL = (
+    "SELECT goods_id, changes, CAST(row_number() OVER (ORDER BY changes DESC, goods_id) AS INTEGER) AS rank FROM ("
+    "SELECT goods_id, count(DISTINCT seq) AS changes FROM (" + GOODS_CHANGES_SQL + ") GROUP BY goods_id "
+    "ORDER BY changes DESC, goods_id LIMIT 10)"
+)
+GOODS_HOT_KEYS_EXACT_SQL = (
+    "WITH c AS (SELECT goods_id, count(*) AS changes FROM (" + GOODS_CHANGES_SQL + ") GROUP BY goods_id) "
+    "SELECT goods_id, changes FROM c WHERE changes >= 0.01 * (SELECT sum(changes) FROM c)"
+)
+GOODS_DISTINCT_KEYS_HOURLY_EXACT_SQL = (
+    "SELECT date_trunc('hour', recv_ts) AS hour_start, count(DISTINCT goods_id) AS goods FROM ("
+    + GOODS_CHANGES_SQL + ") GROUP BY 1"
+)

@@ -84,3 +84,38 @@ def volume_monitor(
     fresh.write.mode("errorifexists").parquet(f"{base}/new_rows")
     spark.read.parquet(f"{base}/new_rows").write.mode("append").parquet(run_batches_path)
     return spark.read.parquet(f"{base}/new_rows")
+
+
+# Reference SQL (DuckDB) over the input tables for the logistics jobs.
+SHIPMENTS_SQL = r"""
+WITH s AS (SELECT recv_ts, host, body, string_split(body, '|') AS f FROM logistics_feed)
+SELECT recv_ts, host, f[1] AS waybill, f[2] AS status, f[3] AS from_depot, f[4] AS to_depot,
+  CAST(try_strptime(f[5], '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AT TIME ZONE 'UTC' AS event_time,
+  CASE WHEN regexp_full_match(trim(f[6]), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(f[6]) AS DOUBLE) END AS weight_kg,
+  f[7] AS note, body
+FROM s
+"""
+LOGISTICS_FEED_TO_TABLE_SQL = (
+    "SELECT recv_ts, host, waybill, status, from_depot, to_depot, event_time, weight_kg, note FROM ("
+    + SHIPMENTS_SQL + ")"
+)
+LOGISTICS_LATEST_STATUS_SQL = (
+    "SELECT waybill, upper(trim(e.status)) AS status, e.event_time, e.from_depot, e.to_depot FROM ("
+    "SELECT waybill, arg_max(struct_pack(status := status, event_time := event_time, from_depot := from_depot, "
+    "to_depot := to_depot), struct_pack(a := event_time, b := recv_ts, c := body)) AS e FROM ("
+    + SHIPMENTS_SQL + ") WHERE waybill <> '' AND event_time IS NOT NULL GROUP BY waybill)"
+)
+LOGISTICS_DISTINCT_WAYBILLS_DAILY_EXACT_SQL = (
+    "SELECT from_depot, CAST(event_time AS DATE) AS day, count(DISTINCT waybill) AS waybills FROM ("
+    + SHIPMENTS_SQL + ") WHERE waybill <> '' AND from_depot IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2"
+)
+FEED_BATCH_WORD_COUNTS_SQL = (
+    "SELECT to_timestamp(floor(epoch(recv_ts) / 5) * 5) AS window_start, word, count(*) AS count FROM ("
+    "SELECT recv_ts, unnest(string_split(body, ' ')) AS word FROM logistics_feed) GROUP BY 1, 2"
+)
+LOGISTICS_VOLUME_MONITOR_SQL = (
+    "WITH w AS (SELECT to_timestamp(floor(epoch(recv_ts) / 5) * 5) AS ts, count(*) AS amount "
+    "FROM logistics_feed GROUP BY 1 HAVING count(*) > 2) "
+    "SELECT (SELECT max(id) FROM run_batches) + row_number() OVER (ORDER BY ts) AS id, "
+    "(SELECT max(id) FROM runs) AS run_id, CAST(floor(epoch(ts) / 5) AS BIGINT) AS batch_id, ts, amount FROM w"
+)

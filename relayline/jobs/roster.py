@@ -310,3 +310,101 @@ def count_source_rows(
     log = count_log or f"{work_dir(spark, 'count_sources')}/count_log"
     append_counts(count_rows(sources), log, run_id)
     return spark.read.parquet(log).where(F.col("run_id") == run_id).select("source", "amount")
+
+
+# Reference SQL (DuckDB) over the input tables, an independent statement of
+# what the roster jobs return; the tests compare the jobs with it.
+LENIENT_ROSTER_SQL = r"""
+WITH s AS (SELECT file_name, line_no, string_split(line, ',') AS f FROM roster_lines)
+SELECT file_name, line_no,
+  CASE WHEN regexp_full_match(trim(f[1]), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[1]) AS BIGINT) END AS id,
+  f[2] AS name,
+  CASE WHEN regexp_full_match(trim(f[3]), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[3]) AS INTEGER) END AS age,
+  CASE WHEN regexp_full_match(trim(f[4]), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity')
+       THEN TRY_CAST(trim(f[4]) AS DOUBLE) END AS score
+FROM s
+"""
+ROSTER_VALIDATE_LINES_SQL = r"""
+WITH s AS (SELECT file_name, line_no, string_split(line, ',') AS f FROM roster_lines),
+t AS (
+  SELECT file_name, line_no, len(f) AS fields,
+    coalesce(f[1] IS NOT NULL AND NOT (regexp_full_match(trim(f[1]), '[+-]?[0-9]+')
+             AND TRY_CAST(trim(f[1]) AS BIGINT) IS NOT NULL), false) AS bad_id,
+    coalesce(f[3] IS NOT NULL AND NOT (regexp_full_match(trim(f[3]), '[+-]?[0-9]+')
+             AND TRY_CAST(trim(f[3]) AS INTEGER) IS NOT NULL), false) AS bad_age,
+    coalesce(f[4] IS NOT NULL AND NOT regexp_full_match(trim(f[4]),
+             '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity'), false) AS bad_score
+  FROM s)
+SELECT *, fields = 4 AND NOT bad_id AND NOT bad_age AND NOT bad_score AS ok FROM t
+"""
+ROSTER_FILE_AUDIT_SQL = (
+    "WITH v AS (" + ROSTER_VALIDATE_LINES_SQL + ") "
+    "SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE ok) AS ok_lines, "
+    "count(*) FILTER (WHERE NOT ok) AS problem_lines FROM v GROUP BY file_name"
+)
+_DOUBLE_TEXT_SQL = (
+    "CASE WHEN {x} IS NULL THEN 'null' WHEN isnan({x}) THEN 'NaN' "
+    "WHEN {x} = 'inf'::DOUBLE THEN 'Infinity' WHEN {x} = '-inf'::DOUBLE THEN '-Infinity' "
+    "ELSE CAST({x} AS VARCHAR) END"
+)
+ROSTER_TEXT_TO_SNAPSHOT_SQL = (
+    "WITH r AS (" + LENIENT_ROSTER_SQL + ") SELECT '2026-03-29-12:00:00:[' || "
+    "coalesce(CAST(id AS VARCHAR), 'null') || ',' || coalesce(name, 'null') || ',' || "
+    "coalesce(CAST(age AS VARCHAR), 'null') || ',' || " + _DOUBLE_TEXT_SQL.format(x="score") + " || ']' AS line FROM r"
+)
+ROSTER_SNAPSHOT_REFERENCE_ORDER_SQL = (
+    "WITH r AS (" + LENIENT_ROSTER_SQL + ") SELECT '2026-03-29-12:00:00:[' || "
+    "coalesce(name, 'null') || ',' || coalesce(CAST(id AS VARCHAR), 'null') || ',' || "
+    "coalesce(CAST(age AS VARCHAR), 'null') || ',' || " + _DOUBLE_TEXT_SQL.format(x="score") + " || ']' AS line FROM r"
+)
+READ_DELIMITED_ROSTER_SQL = LENIENT_ROSTER_SQL
+ROSTER_TEXT_TO_CATALOG_SQL = (
+    "WITH v AS (" + ROSTER_VALIDATE_LINES_SQL + "), r AS (" + LENIENT_ROSTER_SQL + ") "
+    "SELECT r.id, r.name, r.age, r.score FROM r JOIN v USING (file_name, line_no) "
+    "WHERE NOT v.bad_id AND NOT v.bad_age AND NOT v.bad_score"
+)
+APPLY_STEP_CHAIN_SQL = (
+    "WITH r AS (" + LENIENT_ROSTER_SQL + ") SELECT id, name, "
+    "CASE WHEN isnan(score) OR isinf(score) OR trunc(score) NOT BETWEEN -2147483648 AND 2147483647 THEN NULL "
+    "ELSE CAST(trunc(score) AS INTEGER) END AS score FROM r WHERE age >= 18"
+)
+ROSTER_UPSERT_STUDENTS_SQL = (
+    "WITH r AS (" + LENIENT_ROSTER_SQL + "), "
+    "w AS (SELECT id, arg_max(struct_pack(name := name, age := age, score := score), "
+    "struct_pack(f := file_name, l := line_no)) AS v FROM r WHERE id IS NOT NULL GROUP BY id) "
+    "SELECT coalesce(w.id, s.id) AS id, "
+    "CASE WHEN w.id IS NULL THEN s.name ELSE w.v.name END AS name, "
+    "CASE WHEN w.id IS NULL THEN s.age ELSE w.v.age END AS age, "
+    "CASE WHEN w.id IS NULL THEN s.score ELSE w.v.score END AS score, "
+    "CASE WHEN w.id IS NULL THEN s.updated_at ELSE TIMESTAMPTZ '2026-03-29 12:00:00+00' END AS updated_at "
+    "FROM student_db s FULL OUTER JOIN w ON s.id = w.id"
+)
+ROSTER_JSON_LOAD_SQL = r"""
+WITH o AS (
+  SELECT file_name, line_no, line FROM roster_json
+  WHERE json_valid(line) AND json_type(line) = 'OBJECT' AND regexp_matches(line, '^\s*\{'))
+SELECT file_name, line_no,
+  CASE WHEN json_type(line, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(line, '$.id') AS BIGINT) END AS id,
+  CASE WHEN json_type(line, '$.name') = 'VARCHAR' THEN json_extract_string(line, '$.name') END AS name,
+  CASE WHEN json_type(line, '$.age') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(line, '$.age') AS BIGINT) END AS age,
+  CASE WHEN json_type(line, '$.score') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract_string(line, '$.score') AS DOUBLE) END AS score,
+  CASE WHEN json_type(line, '$.address') = 'OBJECT' THEN struct_pack(
+      city := CASE WHEN json_type(line, '$.address.city') = 'VARCHAR' THEN json_extract_string(line, '$.address.city') END,
+      zip := CASE WHEN json_type(line, '$.address.zip') = 'VARCHAR' THEN json_extract_string(line, '$.address.zip') END) END AS address,
+  CASE WHEN json_type(line, '$.tags') = 'ARRAY' THEN CAST(json_extract(line, '$.tags') AS VARCHAR[]) END AS tags
+FROM o
+"""
+COUNT_SOURCE_ROWS_SQL = r"""
+SELECT 'roster_lines' AS source, count(*) AS amount FROM roster_lines
+UNION ALL SELECT 'roster_json', count(*) FROM roster_json
+  WHERE json_valid(line) AND json_type(line) = 'OBJECT' AND regexp_matches(line, '^\s*\{')
+UNION ALL SELECT 'student_db', count(*) FROM student_db
+"""
+ROSTER_MULTI_SINK_LOAD_SQL = (
+    "SELECT t.target, (SELECT count(*) FROM roster_lines) AS rows "
+    "FROM (VALUES ('snapshot'), ('catalog'), ('database')) t(target)"
+)
+CONFIGURED_LOAD_FROM_JSON_SQL = (
+    "SELECT t.target, (SELECT count(*) FROM roster_lines) AS rows "
+    "FROM (VALUES ('snapshot'), ('catalog')) t(target)"
+)
