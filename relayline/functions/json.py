@@ -90,3 +90,20 @@ def json_array_strings(obj: Column, path: str) -> Column:
         _kind(v).startswith("ARRAY"),
         F.transform(items, lambda x: F.when(_kind(x) == "STRING", F.variant_get(x, "$", "string"))),
     )
+
+
+def with_json_object(df, text: str, alias: str = "_obj"):
+    """``df`` plus a column ``alias``: the VARIANT of the single JSON object in
+    ``text``, else NULL.
+
+    Two projections: the text is parsed once into a column that the object
+    check then reads three times. Catalyst keeps the projections apart because
+    merging them would repeat the parse.
+    """
+    wrapped = f"{alias}_wrapped"
+    carried = [F.col(f"`{c}`") for c in df.columns]
+    staged = df.select(*carried, F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]"))).alias(wrapped))
+    w = F.col(wrapped)
+    first = F.variant_get(w, "$[0]", "variant")
+    is_object = F.col(text).rlike(r"^\s*\{") & first.isNotNull() & F.variant_get(w, "$[1]", "variant").isNull()
+    return staged.select(*carried, F.when(is_object, first).alias(alias))

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from relayline.session import new_work_dir, use_utc
+from relayline.session import new_work_dir, spread, use_utc
 
 # The fixed run time of the jobs: stamps snapshots, names their folders and
 # closes runs. Passed explicitly so reruns give the same output.
@@ -21,10 +21,16 @@ ROSTER_JSON_SCHEMA = (
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
+# Tables whose rows need CPU-heavy parsing (JSON, delimited text).
+PARSED_TABLES = {"goods_feed", "logistics_feed", "roster_lines", "roster_json"}
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table ``<data_dir>/<name>.parquet``."""
+    """An input table ``<data_dir>/<name>.parquet``; text-bearing tables are
+    spread over every core when their scan is narrow."""
     use_utc(spark)
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in PARSED_TABLES else df
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

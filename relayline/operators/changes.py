@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from relayline.functions.json import json_int, json_long, json_object, json_string
+from relayline.functions.json import json_int, json_long, json_string, with_json_object
 
 OPS = ("insert", "update", "delete")
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -33,25 +33,28 @@ def decode_changes(feed: DataFrame, body: str = "body", key: str = "goods_id") -
     """The feed with its bodies decoded and a ``valid`` flag.
 
     Adds ``seq, op, <key>, name, qty, depot, event_ts, valid``; the received
-    columns stay. Each body is parsed once.
+    columns stay. Each body is parsed once, and each field is read once from
+    the parsed object: the fields come out of a one-row ``inline``, which keeps
+    later filters on them from being rewritten into repeated parses at the scan.
     """
-    obj = json_object(F.col(body))
-    decoded = feed.withColumn("_obj", obj)
+    carried = [F.col(f"`{c}`") for c in feed.columns]
+    parsed = with_json_object(feed, body, "_obj")
     o = F.col("_obj")
-    op = F.lower(F.trim(json_string(o, "$.op")))
-    seq = json_long(o, "$.seq")
-    k = json_long(o, f"$.{key}")
-    return decoded.select(
-        *[F.col(f"`{c}`") for c in feed.columns],
-        seq.alias("seq"),
-        op.alias("op"),
-        k.alias(key),
+    fields = F.struct(
+        json_long(o, "$.seq").alias("seq"),
+        F.lower(F.trim(json_string(o, "$.op"))).alias("op"),
+        json_long(o, f"$.{key}").alias(key),
         json_string(o, "$.name").alias("name"),
         json_int(o, "$.qty").alias("qty"),
         json_string(o, "$.depot").alias("depot"),
         F.try_to_timestamp(json_string(o, "$.ts"), F.lit(EVENT_TIME_FORMAT)).alias("event_ts"),
-        (o.isNotNull() & seq.isNotNull() & k.isNotNull() & op.isin(*OPS)).alias("valid"),
+        o.isNotNull().alias("_is_object"),
     )
+    decoded = parsed.select(*carried, F.inline(F.array(fields)))
+    valid = (
+        F.col("_is_object") & F.col("seq").isNotNull() & F.col(key).isNotNull() & F.col("op").isin(*OPS)
+    )
+    return decoded.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("_is_object")
 
 
 def valid_changes(feed: DataFrame, key: str = "goods_id") -> DataFrame:

@@ -48,3 +48,17 @@ def use_utc(spark: SparkSession) -> None:
 def unique_name(prefix: str) -> str:
     """A catalog or database table name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def spread(df):
+    """Round-robin a DataFrame over the session's cores when its scan yields
+    fewer partitions than that (one large row group, a few files).
+
+    Wide scans, as on a cluster reading many files, are left as they are, so
+    this adds no shuffle there; for a narrow input it lets CPU-heavy parsing
+    use every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
