@@ -21,7 +21,7 @@ from relayline.operators.changes import (
 )
 from relayline.operators.feeds import body_length_quantiles, distinct_per_group, heavy_keys
 from relayline.streaming.changes import current_table, sync_stream
-from relayline.streaming.sources import read_event_stream
+from relayline.streaming.sources import narrow_source, read_event_stream
 from relayline.streaming.windows import window_counts_stream
 
 # Restart point of the partial sync: changes that arrived before it count.
@@ -120,7 +120,9 @@ def goods_change_window_counts_watermarked(
     watermark dropped. Windows still open when the stream stops are not yet
     emitted."""
     base = root or work_dir(spark, "goods_windows")
-    feed = read_event_stream(spark, f"{data_dir.rstrip('/')}/goods_feed.parquet")
+    path = f"{data_dir.rstrip('/')}/goods_feed.parquet"
+    cores = spark.sparkContext.defaultParallelism
+    feed = read_event_stream(spark, path, partitions=cores if narrow_source(spark, path) else None)
     window_counts_stream(feed, f"{base}/counts", f"{base}/checkpoint", "10 minutes", delay)
     return spark.read.parquet(f"{base}/counts")
 

@@ -4,8 +4,8 @@ Each micro-batch is decoded once: bodies that are not valid changes go to the
 quarantine, the valid ones are reduced to the latest change per key and
 merged into the previous table version, which is written as a new version
 (``<root>/v=<batch id>``); the version being read is never overwritten. A
-replayed batch rewrites its own version from the same inputs, so replays and
-restarts neither lose nor reapply changes. Tombstones stay in the versions.
+replayed batch finds its version already written and leaves it, so replays
+and restarts neither lose nor reapply changes. Tombstones stay in the versions.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from relayline.operators.changes import (
     merge_changes,
 )
 from relayline.operators.feeds import parse_shipments
-from relayline.streaming.runner import batch_path, foreach_batch
+from relayline.session import spread
+from relayline.streaming.runner import batch_path, foreach_batch, write_once
 
 
 def version_path(root: str, version: int) -> str:
@@ -55,17 +56,17 @@ def sync_stream(
     spark = stock.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_changes(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decode_changes(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejected = decoded.where(~F.col("valid")).select("recv_ts", "host", "body")
-            rejected.write.mode("overwrite").parquet(batch_path(quarantine, batch_id))
+            write_once(rejected, batch_path(quarantine, batch_id))
             valid = decoded.where("valid")
             if batch_id == 0:
                 previous = initial_state(stock)
             else:
                 previous = read_version(spark, state_root, batch_id - 1)
             merged = merge_changes(previous, latest_changes(valid))
-            merged.write.mode("overwrite").parquet(version_path(state_root, batch_id))
+            write_once(merged, version_path(state_root, batch_id))
         finally:
             decoded.unpersist()
 
@@ -89,7 +90,7 @@ def latest_status_stream(
     spark = feed.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        events = parse_shipments(batch, keep_body=True).where(
+        events = parse_shipments(spread(batch), keep_body=True).where(
             (F.col("waybill") != "") & F.col("event_time").isNotNull()
         ).select(
             "waybill", "event_time", "recv_ts", F.col("_body").alias("body"),
@@ -105,7 +106,7 @@ def latest_status_stream(
             .agg(F.max(F.struct("event_time", "recv_ts", "body", "status", "from_depot", "to_depot")).alias("e"))
             .select("waybill", "e.*")
         )
-        merged.write.mode("overwrite").parquet(version_path(state_root, batch_id))
+        write_once(merged, version_path(state_root, batch_id))
 
     return foreach_batch(feed, apply, checkpoint, trigger)
 

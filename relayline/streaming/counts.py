@@ -2,7 +2,7 @@
 and per-window word counts.
 
 Each micro-batch writes its partial counts to its own folder of a count log,
-so a replayed batch replaces its own rows instead of adding new ones. A
+once, so a replayed batch adds no second copy of its rows. A
 window that spans two micro-batches has two partial rows; readers sum them.
 This keeps every count exact, including the last, still open window, without
 holding windows in streaming state.
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from relayline.operators.audit import consecutive_ids
 from relayline.operators.feeds import window_counts, window_word_counts
-from relayline.streaming.runner import batch_path, foreach_batch
+from relayline.streaming.runner import batch_path, foreach_batch, write_once
 
 
 def window_count_stream(
@@ -36,12 +36,8 @@ def window_count_stream(
         cached = batch.persist(StorageLevel.MEMORY_AND_DISK) if archive else batch
         try:
             if archive:
-                cached.select(F.col(body).alias("value")).write.mode("overwrite").text(
-                    batch_path(archive, batch_id)
-                )
-            window_counts(cached, time_column, width).write.mode("overwrite").parquet(
-                batch_path(count_log, batch_id)
-            )
+                write_once(cached.select(F.col(body).alias("value")), batch_path(archive, batch_id), "text")
+            write_once(window_counts(cached, time_column, width), batch_path(count_log, batch_id))
         finally:
             if archive:
                 cached.unpersist()
@@ -98,9 +94,7 @@ def word_count_stream(
     """Per-batch partial word counts per arrival window; no state across windows."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        window_word_counts(batch, time_column, width, text).write.mode("overwrite").parquet(
-            batch_path(log, batch_id)
-        )
+        write_once(window_word_counts(batch, time_column, width, text), batch_path(log, batch_id))
 
     return foreach_batch(feed, apply, checkpoint, trigger)
 

@@ -4,8 +4,8 @@ Each micro-batch is first reduced to one row per body with its earliest
 arrival (a partial aggregate, so a body delivered very many times is reduced
 on every task before the shuffle). Bodies already archived by earlier batches
 are then dropped with an anti join, and the rest is written to the batch's own
-folder. A replayed batch only compares against earlier batches, so it rewrites
-the same rows; a restart resumes from the checkpoint.
+folder, once. A replayed batch only compares against earlier batches and
+finds its own folder written; a restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from relayline.streaming.runner import batch_path, foreach_batch
+from relayline.streaming.runner import batch_path, foreach_batch, write_once
 
 
 def distinct_archive_stream(
@@ -31,7 +31,7 @@ def distinct_archive_stream(
             except Exception as exc:
                 if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                     raise
-        first_seen.select("recv_ts", "line").write.mode("overwrite").parquet(batch_path(archive, batch_id))
+        write_once(first_seen.select("recv_ts", "line"), batch_path(archive, batch_id))
 
     return foreach_batch(feed, apply, checkpoint, trigger)
 

@@ -2,7 +2,7 @@
 
 Each micro-batch is persisted once and handed to every branch; a branch
 transforms it and writes the result to the batch's own folder of its target,
-so a replayed micro-batch replaces what it wrote instead of writing it twice.
+once, so a replayed micro-batch writes nothing twice.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from relayline.streaming.runner import batch_path, foreach_batch
+from relayline.session import spread
+from relayline.streaming.runner import batch_path, foreach_batch, write_once
 
 
 @dataclass
@@ -35,12 +36,10 @@ def stream_fan_out(
     stream: DataFrame, branches: list[StreamBranch], checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        cached = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for b in branches:
-                out = b.transform(cached).write.mode("overwrite")
-                target = batch_path(b.path, batch_id)
-                out.text(target) if b.fmt == "text" else out.parquet(target)
+                write_once(b.transform(cached), batch_path(b.path, batch_id), b.fmt)
         finally:
             cached.unpersist()
 

@@ -136,3 +136,16 @@ def test_latest_status_and_fan_out(spark):
     stream_fan_out(read_event_stream(spark, watched(landing), schema=FEED, max_files_per_trigger=1), branches, f"{root}/ck3")
     report = {r.target: r.rows for r in fan_out_report(spark, branches).collect()}
     assert report == {"archive": 4, "events": 3}
+
+
+def test_replayed_batch_writes_once(spark):
+    from relayline.streaming.runner import batch_path, committed, write_once
+
+    root = scratch()
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    target = batch_path(root, 3)
+    assert not committed(spark, target)
+    write_once(df, target)
+    write_once(df.union(df), target)  # a replay finds the batch written
+    assert committed(spark, target)
+    assert sorted(r.x for r in spark.read.parquet(root).collect()) == [1, 2]
