@@ -64,8 +64,8 @@ def goods_stock_sync(spark: SparkSession, data_dir: str, root: str | None = None
     base = root or work_dir(spark, "goods_sync")
     stock = table(spark, data_dir, "goods_stock")
     feed = read_event_stream(spark, f"{data_dir.rstrip('/')}/goods_feed.parquet")
-    sync_stream(stock, feed, f"{base}/state", f"{base}/quarantine", f"{base}/checkpoint")
-    return current_table(spark, f"{base}/state", stock)
+    sync_stream(stock, feed, f"{base}/change_log", f"{base}/quarantine", f"{base}/checkpoint")
+    return current_table(spark, f"{base}/change_log", stock)
 
 
 def goods_stock_sync_until(spark: SparkSession, data_dir: str, stop: datetime = SYNC_STOP) -> DataFrame:

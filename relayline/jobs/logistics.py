@@ -43,8 +43,8 @@ def logistics_feed_to_table(spark: SparkSession, data_dir: str, path: str | None
 def logistics_latest_status(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One current row per waybill, kept up to date as the feed streams."""
     base = root or work_dir(spark, "waybill_status")
-    latest_status_stream(logistics_stream(spark, data_dir), f"{base}/state", f"{base}/checkpoint")
-    return current_status(spark, f"{base}/state")
+    latest_status_stream(logistics_stream(spark, data_dir), f"{base}/status_log", f"{base}/checkpoint")
+    return current_status(spark, f"{base}/status_log")
 
 
 def logistics_distinct_waybills_daily_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,17 @@
 """Keeping a table in step with a change feed, micro-batch by micro-batch.
 
 Each micro-batch is decoded once: bodies that are not valid changes go to the
-quarantine, the valid ones are reduced to the latest change per key and
-merged into the previous table version, which is written as a new version
-(``<root>/v=<batch id>``); the version being read is never overwritten. A
-replayed batch finds its version already written and leaves it, so replays
-and restarts neither lose nor reapply changes. Tombstones stay in the versions.
+quarantine, and the valid ones are reduced to the latest change per key (a
+partial aggregate, so a hot key is pre-reduced on every task). Only that
+reduction is written, to the batch's own folder of an append-only change log
+(``<log>/batch_id=<n>``), once; a replay finds it written. Work per
+micro-batch therefore grows with the batch, not with the table.
+
+The table as of batch n is the base table merged with the latest change per
+key over log batches 0..n: the greatest ``seq`` wins, deletes stay in the log
+as tombstones, so a late, older change can neither revive nor overwrite a row.
+No version is ever rewritten, so readers of an older version are never
+disturbed. ``compact`` folds a log into a new base table when it grows long.
 """
 
 from __future__ import annotations
@@ -26,68 +32,92 @@ from relayline.operators.feeds import parse_shipments
 from relayline.session import spread
 from relayline.streaming.runner import batch_path, foreach_batch, write_once
 
+CHANGE_LOG = "goods_id bigint, seq bigint, op string, name string, qty int, depot string"
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version}"
 
-
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest version written under ``root`` (a partition listing), or None."""
+def read_log(
+    spark: SparkSession, log: str, schema: str, upto: int | None = None, after: int | None = None
+) -> DataFrame:
+    """The change log's rows of batches ``after < n <= upto``; empty before the first batch."""
     try:
-        row = spark.read.parquet(root).agg(F.max("v")).first()
-    except Exception:
-        return None
-    return None if row is None else row[0]
-
-
-def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(version_path(root, version))
+        df = spark.read.parquet(log)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+    if upto is not None:
+        df = df.where(F.col("batch_id") <= upto)
+    if after is not None:
+        df = df.where(F.col("batch_id") > after)
+    return df.drop("batch_id")
 
 
 def sync_stream(
     stock: DataFrame,
     feed: DataFrame,
-    state_root: str,
+    log: str,
     quarantine: str,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Apply the goods change feed to ``stock`` as it streams."""
-    spark = stock.sparkSession
+    """Apply the goods change feed as it streams: quarantine invalid bodies and
+    log each micro-batch's latest change per key."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_changes(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejected = decoded.where(~F.col("valid")).select("recv_ts", "host", "body")
             write_once(rejected, batch_path(quarantine, batch_id))
-            valid = decoded.where("valid")
-            if batch_id == 0:
-                previous = initial_state(stock)
-            else:
-                previous = read_version(spark, state_root, batch_id - 1)
-            merged = merge_changes(previous, latest_changes(valid))
-            write_once(merged, version_path(state_root, batch_id))
+            write_once(latest_changes(decoded.where("valid")), batch_path(log, batch_id))
         finally:
             decoded.unpersist()
 
     return foreach_batch(feed, apply, checkpoint, trigger)
 
 
-def current_table(spark: SparkSession, state_root: str, stock: DataFrame) -> DataFrame:
-    """The live table of the latest version (the stock itself before any batch)."""
-    v = latest_version(spark, state_root)
-    state = initial_state(stock) if v is None else read_version(spark, state_root, v)
-    return live_rows(state)
+def current_table(
+    spark: SparkSession,
+    log: str,
+    stock: DataFrame,
+    upto: int | None = None,
+    base_state: DataFrame | None = None,
+    after: int | None = None,
+) -> DataFrame:
+    """The live goods table as of log batch ``upto`` (the latest by default).
+
+    With ``base_state``, a table compacted through batch ``after``, only the
+    later log batches are applied on top of it.
+    """
+    changes = read_log(spark, log, CHANGE_LOG, upto, after if base_state is not None else None)
+    base = base_state if base_state is not None else initial_state(stock)
+    return live_rows(merge_changes(base, latest_changes(changes)))
+
+
+def compact(spark: SparkSession, log: str, stock: DataFrame, target: str, upto: int) -> DataFrame:
+    """Write the state as of batch ``upto`` (tombstones kept) as a new base
+    table at ``target``; later log batches then apply on top of it."""
+    changes = read_log(spark, log, CHANGE_LOG, upto)
+    merge_changes(initial_state(stock), latest_changes(changes)).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+STATUS_LOG = (
+    "waybill string, event_time timestamp, recv_ts timestamp, body string, "
+    "status string, from_depot string, to_depot string"
+)
 
 
-STATUS_STATE = "waybill string, event_time timestamp, recv_ts timestamp, body string, status string, from_depot string, to_depot string"
+def _latest_events(events: DataFrame) -> DataFrame:
+    top = events.groupBy("waybill").agg(
+        F.max(F.struct("event_time", "recv_ts", "body", "status", "from_depot", "to_depot")).alias("e")
+    )
+    return top.select("waybill", "e.*")
 
 
 def latest_status_stream(
-    feed: DataFrame, state_root: str, checkpoint: str, trigger: dict | None = None
+    feed: DataFrame, log: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep one row per waybill, its latest event, as the logistics feed streams."""
-    spark = feed.sparkSession
+    """Log each micro-batch's latest event per waybill as the logistics feed streams."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         events = parse_shipments(spread(batch), keep_body=True).where(
@@ -96,25 +126,14 @@ def latest_status_stream(
             "waybill", "event_time", "recv_ts", F.col("_body").alias("body"),
             "status", "from_depot", "to_depot",
         )
-        if batch_id == 0:
-            previous = spark.createDataFrame([], STATUS_STATE)
-        else:
-            previous = read_version(spark, state_root, batch_id - 1)
-        merged = (
-            previous.unionByName(events)
-            .groupBy("waybill")
-            .agg(F.max(F.struct("event_time", "recv_ts", "body", "status", "from_depot", "to_depot")).alias("e"))
-            .select("waybill", "e.*")
-        )
-        write_once(merged, version_path(state_root, batch_id))
+        write_once(_latest_events(events), batch_path(log, batch_id))
 
     return foreach_batch(feed, apply, checkpoint, trigger)
 
 
-def current_status(spark: SparkSession, state_root: str) -> DataFrame:
-    """The waybill table of the latest version, status trimmed and upper-cased."""
-    v = latest_version(spark, state_root)
-    state = spark.createDataFrame([], STATUS_STATE) if v is None else read_version(spark, state_root, v)
-    return state.select(
+def current_status(spark: SparkSession, log: str, upto: int | None = None) -> DataFrame:
+    """One row per waybill, its latest event, status trimmed and upper-cased."""
+    latest = _latest_events(read_log(spark, log, STATUS_LOG, upto))
+    return latest.select(
         "waybill", F.upper(F.trim("status")).alias("status"), "event_time", "from_depot", "to_depot"
     )

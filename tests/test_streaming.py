@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from relayline.operators.changes import sync_table, valid_changes
 from relayline.sinks.snapshot import snapshot_dir
 from relayline.streaming.archive import archive_stream
-from relayline.streaming.changes import current_status, current_table, latest_status_stream, sync_stream
+from relayline.streaming.changes import compact, current_status, current_table, latest_status_stream, sync_stream
 from relayline.streaming.counts import read_window_counts, window_count_stream
 from relayline.streaming.dedup import distinct_archive_stream, read_distinct_archive
 from relayline.streaming.fan_out import StreamBranch, fan_out_report, stream_fan_out
@@ -87,6 +87,14 @@ def test_sync_stream_matches_batch_sync_across_restarts(spark, sf01):
     got = Counter(tuple(r) for r in current_table(spark, f"{root}/state", stock).collect())
     want = Counter(tuple(r) for r in sync_table(stock, valid_changes(goods)).collect())
     assert got == want
+    # the version after the first batch is the first slice applied alone
+    first = Counter(tuple(r) for r in current_table(spark, f"{root}/state", stock, upto=0).collect())
+    assert first == Counter(tuple(r) for r in sync_table(stock, valid_changes(slices[0])).collect())
+    # a compacted base plus the rest of the log gives the same table
+    base = compact(spark, f"{root}/state", stock, f"{root}/base", upto=1)
+    assert base.where("deleted").count() > 0
+    rest = current_table(spark, f"{root}/state", stock, base_state=base, after=1)
+    assert Counter(tuple(r) for r in rest.collect()) == want
     quarantined = spark.read.parquet(f"{root}/q").count()
     assert quarantined + valid_changes(goods).count() == goods.count()
 
