@@ -3,9 +3,11 @@
 Each micro-batch is first reduced to one row per body with its earliest
 arrival (a partial aggregate, so a body delivered very many times is reduced
 on every task before the shuffle). Bodies already archived by earlier batches
-are then dropped with an anti join, and the rest is written to the batch's own
-folder, once. A replayed batch only compares against earlier batches and
-finds its own folder written; a restart resumes from the checkpoint.
+are then dropped with an anti join on a SHA-256 digest stored beside each
+archived body, so a batch reads 32 bytes per archived row rather than whole
+bodies. The rest is written to the batch's own folder, once. A replayed batch
+only compares against earlier batches and finds its own folder written; a
+restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -23,15 +25,19 @@ def distinct_archive_stream(
     spark = feed.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        first_seen = batch.groupBy(F.col(body).alias("line")).agg(F.min("recv_ts").alias("recv_ts"))
+        first_seen = (
+            batch.groupBy(F.col(body).alias("line"))
+            .agg(F.min("recv_ts").alias("recv_ts"))
+            .withColumn("digest", F.unhex(F.sha2(F.col("line"), 256)))
+        )
         if batch_id > 0:
             try:
-                seen = spark.read.parquet(archive).where(F.col("batch_id") < batch_id).select("line")
-                first_seen = first_seen.join(seen, "line", "left_anti")
+                seen = spark.read.parquet(archive).where(F.col("batch_id") < batch_id).select("digest")
+                first_seen = first_seen.join(seen, "digest", "left_anti")
             except Exception as exc:
                 if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                     raise
-        write_once(first_seen.select("recv_ts", "line"), batch_path(archive, batch_id))
+        write_once(first_seen.select("recv_ts", "line", "digest"), batch_path(archive, batch_id))
 
     return foreach_batch(feed, apply, checkpoint, trigger)
 
