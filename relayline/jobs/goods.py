@@ -12,6 +12,7 @@ from relayline.jobs.common import table, work_dir
 from relayline.operators.changes import (
     daily_sync_stats,
     decode_changes,
+    quarantine_summary,
     rejected_changes,
     sync_table,
     tombstones,
@@ -59,6 +60,11 @@ def goods_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_changes(goods_feed(spark, data_dir))
 
 
+def goods_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected goods feed deliveries per relay, day and reason, for feed monitoring."""
+    return quarantine_summary(goods_feed(spark, data_dir))
+
+
 def goods_stock_sync(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The goods table after streaming the whole change feed into it."""
     base = root or work_dir(spark, "goods_sync")
@@ -191,3 +197,22 @@ GOODS_DISTINCT_KEYS_HOURLY_EXACT_SQL = (
     "SELECT date_trunc('hour', recv_ts) AS hour_start, count(DISTINCT goods_id) AS goods FROM ("
     + GOODS_CHANGES_SQL + ") GROUP BY 1"
 )
+GOODS_QUARANTINE_SUMMARY_SQL = r"""
+WITH f AS (
+  SELECT host, CAST(recv_ts AS DATE) AS day, body,
+    json_valid(body) AND regexp_matches(body, '^\s*\{') AS parses FROM goods_feed),
+o AS (SELECT * FROM f WHERE parses AND json_type(body) = 'OBJECT'),
+r AS (
+  SELECT host, day, CASE WHEN trim(body) = '' THEN 'empty' ELSE 'not_one_object' END AS reason
+  FROM f WHERE NOT parses OR body NOT IN (SELECT body FROM o)
+  UNION ALL
+  SELECT host, day,
+    CASE
+      WHEN coalesce(json_type(body, '$.seq'), '') NOT IN ('BIGINT', 'UBIGINT') THEN 'missing_seq'
+      WHEN coalesce(json_type(body, '$.goods_id'), '') NOT IN ('BIGINT', 'UBIGINT') THEN 'missing_key'
+      WHEN coalesce(json_type(body, '$.op'), '') <> 'VARCHAR'
+        OR lower(trim(json_extract_string(body, '$.op'))) NOT IN ('insert', 'update', 'delete') THEN 'unknown_op'
+    END
+  FROM o)
+SELECT host, day, reason, count(*) AS rows FROM r WHERE reason IS NOT NULL GROUP BY ALL
+"""

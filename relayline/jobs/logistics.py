@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayline.jobs.common import table, work_dir
-from relayline.operators.feeds import distinct_per_group, parse_shipments, window_word_counts
+from relayline.operators.feeds import distinct_per_group, parse_shipments, transit_times, window_word_counts
 from relayline.streaming.changes import current_status, latest_status_stream
 from relayline.streaming.counts import busy_window_rows, read_window_counts, window_count_stream
 from relayline.streaming.runner import finish
@@ -57,6 +57,12 @@ def logistics_distinct_waybills_daily_approx(spark: SparkSession, data_dir: str)
     )
 
 
+def logistics_transit_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dispatched waybill, hours from its first dispatch to its delivery
+    (NULL while under way)."""
+    return transit_times(parse_shipments(logistics_feed(spark, data_dir)))
+
+
 def feed_batch_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per 5-second arrival window, no state across windows."""
     return window_word_counts(logistics_feed(spark, data_dir), "recv_ts", "5 seconds")
@@ -119,3 +125,9 @@ LOGISTICS_VOLUME_MONITOR_SQL = (
     "SELECT (SELECT max(id) FROM run_batches) + row_number() OVER (ORDER BY ts) AS id, "
     "(SELECT max(id) FROM runs) AS run_id, CAST(floor(epoch(ts) / 5) AS BIGINT) AS batch_id, ts, amount FROM w"
 )
+LOGISTICS_TRANSIT_TIMES_SQL = (
+    "SELECT waybill, d AS dispatched_at, e AS delivered_at, (epoch_us(e) - epoch_us(d)) / 3600000000.0 AS hours FROM ("
+    "SELECT waybill, min(event_time) FILTER (WHERE upper(trim(status)) = 'DISPATCHED') AS d, "
+    "min(event_time) FILTER (WHERE upper(trim(status)) = 'DELIVERED') AS e FROM ("
+    + SHIPMENTS_SQL + ") WHERE waybill <> '' AND event_time IS NOT NULL GROUP BY waybill) WHERE d IS NOT NULL"
+)

@@ -29,7 +29,9 @@ EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 STATE_COLUMNS = ["goods_id", "name", "qty", "depot", "last_seq", "deleted"]
 
 
-def decode_changes(feed: DataFrame, body: str = "body", key: str = "goods_id") -> DataFrame:
+def decode_changes(
+    feed: DataFrame, body: str = "body", key: str = "goods_id", keep_object_flag: bool = False
+) -> DataFrame:
     """The feed with its bodies decoded and a ``valid`` flag.
 
     Adds ``seq, op, <key>, name, qty, depot, event_ts, valid``; the received
@@ -54,7 +56,34 @@ def decode_changes(feed: DataFrame, body: str = "body", key: str = "goods_id") -
     valid = (
         F.col("_is_object") & F.col("seq").isNotNull() & F.col(key).isNotNull() & F.col("op").isin(*OPS)
     )
-    return decoded.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("_is_object")
+    flagged = decoded.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    return flagged if keep_object_flag else flagged.drop("_is_object")
+
+
+def reject_reason(body: str = "body", key: str = "goods_id"):
+    """Why a decoded delivery is not a valid change, NULL when it is valid.
+
+    One of ``empty``, ``not_one_object``, ``missing_seq``, ``missing_key``,
+    ``unknown_op``, checked in that order. Works on ``decode_changes`` output.
+    """
+    return (
+        F.when(F.col("valid"), F.lit(None).cast("string"))
+        .when(F.trim(F.col(body)) == "", F.lit("empty"))
+        .when(F.col("_is_object").isNull() | ~F.col("_is_object"), F.lit("not_one_object"))
+        .when(F.col("seq").isNull(), F.lit("missing_seq"))
+        .when(F.col(key).isNull(), F.lit("missing_key"))
+        .otherwise(F.lit("unknown_op"))
+    )
+
+
+def quarantine_summary(feed: DataFrame, key: str = "goods_id") -> DataFrame:
+    """Rejected deliveries per relay, UTC arrival day and reason."""
+    decoded = decode_changes(feed, key=key, keep_object_flag=True)
+    return (
+        decoded.where(~F.col("valid"))
+        .groupBy("host", F.to_date("recv_ts").alias("day"), reject_reason(key=key).alias("reason"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
 
 
 def valid_changes(feed: DataFrame, key: str = "goods_id") -> DataFrame:

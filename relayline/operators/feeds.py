@@ -110,3 +110,22 @@ def heavy_keys(df: DataFrame, key: str, share: float = 0.01, alias: str = "chang
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias(alias))
     total = per_key.select(F.sum(alias)).scalar()
     return per_key.where(F.col(alias) >= F.lit(share) * total)
+
+
+def transit_times(shipments: DataFrame, start: str = "DISPATCHED", end: str = "DELIVERED") -> DataFrame:
+    """Per waybill, the first ``start`` and the first ``end`` event time and the
+    hours between them; ``hours`` is NULL while the waybill is under way.
+
+    Statuses are compared trimmed and upper-cased; events without a waybill or
+    event time are ignored. A partial aggregate per waybill.
+    """
+    status = F.upper(F.trim(F.col("status")))
+    usable = shipments.where((F.col("waybill") != "") & F.col("event_time").isNotNull())
+    per_waybill = usable.groupBy("waybill").agg(
+        F.min(F.when(status == start, F.col("event_time"))).alias("dispatched_at"),
+        F.min(F.when(status == end, F.col("event_time"))).alias("delivered_at"),
+    )
+    hours = (F.unix_micros("delivered_at") - F.unix_micros("dispatched_at")) / F.lit(3_600_000_000.0)
+    return per_waybill.where(F.col("dispatched_at").isNotNull()).select(
+        "waybill", "dispatched_at", "delivered_at", hours.alias("hours")
+    )
