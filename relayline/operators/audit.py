@@ -175,3 +175,16 @@ def consecutive_ids(
         id_column,
         (start + F.coalesce(F.col("_off"), F.lit(0)) + F.col("_mono").bitwiseAND(F.lit(mask)) + F.lit(1)).cast("bigint"),
     ).drop("_mono", "_part", "_off")
+
+
+def append_with_ids(
+    existing: DataFrame, new: DataFrame, order_by: list[str], id_column: str = "id"
+) -> DataFrame:
+    """``new`` rows numbered after ``existing``: ids ``max(id) + 1, + 2, ...`` in
+    ``order_by`` order (from 1 when ``existing`` is empty), ready to append.
+
+    The highest id is a scalar subquery; numbering is distributed (see
+    ``consecutive_ids``).
+    """
+    start = existing.select(F.coalesce(F.max(id_column), F.lit(0))).scalar()
+    return consecutive_ids(new, order_by, start, id_column)

@@ -45,6 +45,21 @@ def window_count_stream(
     return foreach_batch(feed, apply, checkpoint, trigger)
 
 
+def batch_count_stream(
+    feed: DataFrame, count_log: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Log ``(batch_id, events)`` for every micro-batch: the count per trigger
+    interval, as the feed is received."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.agg(F.count(F.lit(1)).alias("events")).select(
+            F.lit(batch_id).cast("bigint").alias("batch"), "events"
+        )
+        write_once(counted, batch_path(count_log, batch_id))
+
+    return foreach_batch(feed, apply, checkpoint, trigger)
+
+
 def read_window_counts(spark: SparkSession, count_log: str) -> DataFrame:
     """Window counts from a count log: partial rows of a window summed."""
     return (
@@ -88,13 +103,21 @@ def busy_window_rows(
 
 
 def word_count_stream(
-    feed: DataFrame, time_column: str, width: str, log: str, checkpoint: str,
+    feed: DataFrame, time_column: str | None, width: str | None, log: str, checkpoint: str,
     text: str = "body", trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Per-batch partial word counts per arrival window; no state across windows."""
+    """Word counts with no state carried over: per arrival window (partial per
+    micro-batch, summed on read), or with ``width=None`` per micro-batch."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_once(window_word_counts(batch, time_column, width, text), batch_path(log, batch_id))
+        if width is None:
+            words = batch.select(F.explode(F.split(F.col(text), " ", -1)).alias("word"))
+            counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count")).select(
+                F.lit(batch_id).cast("bigint").alias("batch"), "word", "count"
+            )
+        else:
+            counts = window_word_counts(batch, time_column, width, text)
+        write_once(counts, batch_path(log, batch_id))
 
     return foreach_batch(feed, apply, checkpoint, trigger)
 

@@ -192,3 +192,14 @@ def test_daily_sync_matches_a_day_by_day_loop(spark, sf01):
                 applied += 1
         expected[day] = (sum(1 for _, live in state.values() if live), applied)
     assert got == expected
+
+
+def test_append_with_ids_continues_or_starts_at_one(spark):
+    from relayline.operators.audit import append_with_ids
+
+    existing = spark.createDataFrame([(5, "x"), (9, "y")], "id bigint, v string")
+    new = spark.createDataFrame([("c",), ("a",), ("b",)], "v string")
+    got = sorted((r.id, r.v) for r in append_with_ids(existing, new, ["v"]).collect())
+    assert got == [(10, "a"), (11, "b"), (12, "c")]
+    empty = existing.where("false")
+    assert sorted(r.id for r in append_with_ids(empty, new, ["v"]).collect()) == [1, 2, 3]

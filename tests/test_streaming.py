@@ -157,3 +157,26 @@ def test_replayed_batch_writes_once(spark):
     write_once(df.union(df), target)  # a replay finds the batch written
     assert committed(spark, target)
     assert sorted(r.x for r in spark.read.parquet(root).collect()) == [1, 2]
+
+
+def test_per_batch_counts_and_words(spark):
+    from relayline.streaming.counts import batch_count_stream, read_word_counts, word_count_stream
+
+    root = scratch()
+    landing = f"{root}/landing"
+    first = feed_rows(3, body=lambda i: "a  b" if i == 0 else "a")
+    second = feed_rows(2, start=datetime(2026, 3, 2), body=lambda i: "")
+    stage(spark, landing, first, "p1")
+    stage(spark, landing, second, "p2")
+    stream = read_event_stream(spark, watched(landing), schema=FEED, max_files_per_trigger=1)
+    batch_count_stream(stream, f"{root}/counts", f"{root}/ck1")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/counts").select("batch", "events").collect())
+    assert got == [(0, 3), (1, 2)]
+    stream = read_event_stream(spark, watched(landing), schema=FEED, max_files_per_trigger=1)
+    word_count_stream(stream, None, None, f"{root}/words", f"{root}/ck2")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/words").select("batch", "word", "count").collect())
+    assert got == [(0, "", 1), (0, "a", 3), (0, "b", 1), (1, "", 2)]
+    stream = read_event_stream(spark, watched(landing), schema=FEED, max_files_per_trigger=1)
+    word_count_stream(stream, "recv_ts", "5 seconds", f"{root}/wwords", f"{root}/ck3")
+    total = {r.word: r["count"] for r in read_word_counts(spark, f"{root}/wwords").groupBy("word").sum("count").withColumnRenamed("sum(count)", "count").collect()}
+    assert total == {"": 3, "a": 3, "b": 1}
