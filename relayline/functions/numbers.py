@@ -1,6 +1,6 @@
 """Strict text-to-number parsing and shortest round-trip double text.
 
-Spark's ``try_cast`` is lenient in ways a data contract usually is not: it
+Spark's ``try_cast`` is lenient in ways a declared schema usually is not: it
 accepts ``1d``, ``inf`` or inner blanks depending on the type. The parsers
 here first check the trimmed text against the accepted grammar and only then
 cast, so anything outside the grammar becomes NULL:
