@@ -1,13 +1,17 @@
 """An archive that stores each distinct event body once.
 
-Each micro-batch is first reduced to one row per body with its earliest
-arrival (a partial aggregate, so a body delivered very many times is reduced
-on every task before the shuffle). Bodies already archived by earlier batches
-are then dropped with an anti join on a SHA-256 digest stored beside each
-archived body, so a batch reads 32 bytes per archived row rather than whole
-bodies. The rest is written to the batch's own folder, once. A replayed batch
-only compares against earlier batches and finds its own folder written; a
-restart resumes from the checkpoint.
+Seen bodies live in Structured Streaming state: a streaming aggregation keyed
+by body keeps its earliest arrival and the timestamps of the first and the
+latest micro-batch that carried it (``current_timestamp()`` is the batch's
+own timestamp in a stream, the same on a replay). Update mode hands each
+micro-batch the bodies it touched; a body is new exactly when its first and
+latest batch timestamps are equal (batch timestamps increase from batch to
+batch), and only those rows are written, to the batch's own folder, once.
+
+The aggregation is partial before its shuffle, so a body delivered very many
+times is reduced on every task, and each micro-batch costs state lookups for
+its own bodies rather than a pass over everything archived. The state is
+checkpointed, so seen bodies are remembered across restarts.
 """
 
 from __future__ import annotations
@@ -16,30 +20,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from relayline.streaming.runner import batch_path, foreach_batch, write_once
+from relayline.streaming.runner import batch_path, finish, with_trigger, write_once
+
+
+def first_sightings(feed: DataFrame, body: str = "body") -> DataFrame:
+    """Per body: earliest arrival and first/latest batch timestamps (streaming state)."""
+    return (
+        feed.select(F.col(body).alias("line"), "recv_ts", F.current_timestamp().alias("_batch_ts"))
+        .groupBy("line")
+        .agg(
+            F.min("recv_ts").alias("recv_ts"),
+            F.min("_batch_ts").alias("_first_batch"),
+            F.max("_batch_ts").alias("_latest_batch"),
+        )
+    )
 
 
 def distinct_archive_stream(
     feed: DataFrame, archive: str, checkpoint: str, body: str = "body", trigger: dict | None = None
 ) -> StreamingQuery:
-    spark = feed.sparkSession
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        first_seen = (
-            batch.groupBy(F.col(body).alias("line"))
-            .agg(F.min("recv_ts").alias("recv_ts"))
-            .withColumn("digest", F.unhex(F.sha2(F.col("line"), 256)))
-        )
-        if batch_id > 0:
-            try:
-                seen = spark.read.parquet(archive).where(F.col("batch_id") < batch_id).select("digest")
-                first_seen = first_seen.join(seen, "digest", "left_anti")
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                    raise
-        write_once(first_seen.select("recv_ts", "line", "digest"), batch_path(archive, batch_id))
-
-    return foreach_batch(feed, apply, checkpoint, trigger)
+        new = batch.where(F.col("_first_batch") == F.col("_latest_batch")).select("recv_ts", "line")
+        write_once(new, batch_path(archive, batch_id))
+
+    writer = (
+        first_sightings(feed, body)
+        .writeStream.outputMode("update")
+        .foreachBatch(apply)
+        .option("checkpointLocation", checkpoint)
+    )
+    query = with_trigger(writer, trigger).start()
+    if trigger is None:
+        finish(query)
+    return query
 
 
 def read_distinct_archive(spark: SparkSession, archive: str) -> DataFrame:

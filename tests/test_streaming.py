@@ -113,7 +113,14 @@ def test_window_counts_and_distinct_archive_across_batches(spark):
 
     stream = read_event_stream(spark, watched(landing), schema=FEED, max_files_per_trigger=1)
     distinct_archive_stream(stream, f"{root}/archive", f"{root}/ck2")
-    got = {r.line: r.recv_ts for r in read_distinct_archive(spark, f"{root}/archive").collect()}
+    # a restart with a third file: its bodies were all seen before but one
+    stage(spark, landing, [(datetime(2026, 3, 9), "r", "b3"), (datetime(2026, 3, 9), "r", "fresh")], "p3")
+    stream = read_event_stream(spark, watched(landing), schema=FEED, max_files_per_trigger=1)
+    distinct_archive_stream(stream, f"{root}/archive", f"{root}/ck2")
+    archived = read_distinct_archive(spark, f"{root}/archive").collect()
+    assert len(archived) == len({r.line for r in archived})
+    assert "fresh" in {r.line for r in archived}
+    got = {r.line: r.recv_ts for r in archived if r.line != "fresh"}
     first = {}
     for t, _, b in rows:
         first[b] = min(first.get(b, t), t)
