@@ -152,3 +152,17 @@ def test_invalid_trees_are_rejected_before_any_write(spark, broken):
     with pytest.raises(LoadTreeError):
         run_load_tree(spark, t, count_log=f"{root}/log")
     assert not spark.catalog.tableExists("never_created")
+
+
+def test_database_copy_with_parallel_scan(spark):
+    from relayline.jobs.students import copy_database_table
+
+    url = f"jdbc:derby:{scratch()}/db;create=true"
+    rows = [(i, f"n{i}", i % 50) for i in range(1, 501)]
+    spark.createDataFrame(rows, "id bigint, name string, age int").write.jdbc(url, "src", "overwrite", DERBY)
+    spark.createDataFrame([(-1, "stale", 1)], "id bigint, name string, age int").write.jdbc(url, "dst", "overwrite", DERBY)
+    copied, target = copy_database_table(
+        spark, url, "src", "dst", ["id", "name", "age"], DERBY, partition_column="id", num_partitions=4
+    )
+    assert sorted(tuple(r) for r in copied.collect()) == rows
+    assert target.endswith("/dst")
