@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from relayline.functions.credentials import strip_credentials
+from relayline.session import checkpoint_root
 
 
 def count_rows(sources: dict[str, DataFrame]) -> DataFrame:
@@ -152,6 +153,7 @@ def consecutive_ids(
     partitions.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
     mask = (1 << 33) - 1
     ranged = (

@@ -22,6 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/lineage")
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
