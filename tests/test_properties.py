@@ -80,3 +80,42 @@ def test_stamp_uses_whole_seconds(spark):
     ts = datetime(2026, 3, 29, 12, 0, 0, 999999)
     assert one.select(stamp_lines(one.v, ts)).first()[0] == "2026-03-29-12:00:00:x"
     assert snapshot_dir("/p/", ts) == "/p/2026_03_29_12_00_00"
+
+
+json_value = st.recursive(
+    st.none() | st.booleans() | st.integers(-(2**62), 2**62) | st.text(max_size=5)
+    | st.floats(allow_nan=False, allow_infinity=False),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3),
+    max_leaves=8,
+)
+
+
+def one_object(text: str) -> bool:
+    import json
+
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.tuples(json_value, st.integers(0, 4), st.integers(0, 30)), min_size=40, max_size=60))
+def test_one_object_check_agrees_with_a_json_parser(spark, values):
+    import json
+
+    from relayline.functions.json import json_object
+
+    texts = []
+    for value, damage, cut in values:
+        text = json.dumps(value)
+        if damage == 1:
+            text = text[: min(cut, len(text))]       # truncated
+        elif damage == 2:
+            text = f"  {text} \t"                   # blanks around it
+        elif damage == 3:
+            text = f"{text} {text}"                  # trailing content
+        texts.append(text)
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.ok for r in df.select("i", json_object("t").isNotNull().alias("ok")).collect()}
+    assert got == {i: one_object(t) for i, t in enumerate(texts)}
