@@ -26,7 +26,6 @@ from relayline.functions.json import json_int, json_long, json_string, with_json
 
 OPS = ("insert", "update", "delete")
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-STATE_COLUMNS = ["goods_id", "name", "qty", "depot", "last_seq", "deleted"]
 
 
 def decode_changes(
@@ -60,7 +59,7 @@ def decode_changes(
     return flagged if keep_object_flag else flagged.drop("_is_object")
 
 
-def reject_reason(body: str = "body", key: str = "goods_id"):
+def reject_reason(body: str = "body", key: str = "goods_id") -> Column:
     """Why a decoded delivery is not a valid change, NULL when it is valid.
 
     One of ``empty``, ``not_one_object``, ``missing_seq``, ``missing_key``,
