@@ -125,10 +125,25 @@ def goods_change_window_counts_watermarked(
     """Windowed change counts as the feed streams, late changes past the
     watermark dropped. Windows still open when the stream stops are not yet
     emitted."""
+    return watermarked_counts_from(spark, f"{data_dir.rstrip('/')}/goods_feed.parquet", root, delay)
+
+
+def watermarked_counts_from(
+    spark: SparkSession,
+    feed_path: str,
+    root: str | None = None,
+    delay: str = "1 hour",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Watermarked window counts over the goods feed files at ``feed_path``
+    (a file, a folder or a glob), read as a stream, ``max_files_per_trigger``
+    files per micro-batch."""
     base = root or work_dir(spark, "goods_windows")
-    path = f"{data_dir.rstrip('/')}/goods_feed.parquet"
     cores = spark.sparkContext.defaultParallelism
-    feed = read_event_stream(spark, path, partitions=cores if narrow_source(spark, path) else None)
+    feed = read_event_stream(
+        spark, feed_path, max_files_per_trigger=max_files_per_trigger,
+        partitions=cores if narrow_source(spark, feed_path) else None,
+    )
     window_counts_stream(feed, f"{base}/counts", f"{base}/checkpoint", "10 minutes", delay)
     return spark.read.parquet(f"{base}/counts")
 
