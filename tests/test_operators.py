@@ -170,9 +170,11 @@ def test_changes_latest_wins_and_tombstones_hold(spark):
         assert {r.goods_id: tuple(r) for r in live_rows(state).collect()} == table
 
 
-def test_daily_sync_matches_a_day_by_day_loop(spark, sf01):
-    stock = spark.read.parquet(f"{sf01}/goods_stock.parquet")
-    raw = spark.read.parquet(f"{sf01}/goods_feed.parquet")
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_daily_sync_matches_a_day_by_day_loop(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    stock = spark.read.parquet(f"{data_dir}/goods_stock.parquet")
+    raw = spark.read.parquet(f"{data_dir}/goods_feed.parquet")
     changes = valid_changes(raw)
     got = {r.day: (r.live_rows, r.applied) for r in daily_sync_stats(stock, raw, changes).collect()}
     state = {r.goods_id: (r.last_seq, True) for r in stock.collect()}
