@@ -34,24 +34,35 @@ def decode_changes(
     """The feed with its bodies decoded and a ``valid`` flag.
 
     Adds ``seq, op, <key>, name, qty, depot, event_ts, valid``; the received
-    columns stay. Each body is parsed once, and each field is read once from
-    the parsed object: the fields come out of a one-row ``inline``, which keeps
-    later filters on them from being rewritten into repeated parses at the scan.
+    columns stay. Each body is parsed once and each field taken once from the
+    parsed object; the typed fields come out of a one-row ``inline``, which
+    keeps later filters on them from being rewritten into repeated parses at
+    the scan.
     """
     carried = [F.col(f"`{c}`") for c in feed.columns]
     parsed = with_json_object(feed, body, "_obj")
-    o = F.col("_obj")
+    names = ["seq", "op", key, "name", "qty", "depot", "ts"]
+    # each field's VARIANT is taken once; the typed reads below use it twice
+    parts = parsed.select(
+        *carried,
+        F.col("_obj").isNotNull().alias("_is_object"),
+        *[F.variant_get(F.col("_obj"), f"$.{n}", "variant").alias(f"_v_{n}") for n in names],
+    )
+
+    def v(n: str):
+        return F.col(f"_v_{n}")
+
     fields = F.struct(
-        json_long(o, "$.seq").alias("seq"),
-        F.lower(F.trim(json_string(o, "$.op"))).alias("op"),
-        json_long(o, f"$.{key}").alias(key),
-        json_string(o, "$.name").alias("name"),
-        json_int(o, "$.qty").alias("qty"),
-        json_string(o, "$.depot").alias("depot"),
-        F.try_to_timestamp(json_string(o, "$.ts"), F.lit(EVENT_TIME_FORMAT)).alias("event_ts"),
-        o.isNotNull().alias("_is_object"),
+        json_long(v("seq"), "$").alias("seq"),
+        F.lower(F.trim(json_string(v("op"), "$"))).alias("op"),
+        json_long(v(key), "$").alias(key),
+        json_string(v("name"), "$").alias("name"),
+        json_int(v("qty"), "$").alias("qty"),
+        json_string(v("depot"), "$").alias("depot"),
+        F.try_to_timestamp(json_string(v("ts"), "$"), F.lit(EVENT_TIME_FORMAT)).alias("event_ts"),
+        F.col("_is_object"),
     )
-    decoded = parsed.select(*carried, F.inline(F.array(fields)))
+    decoded = parts.select(*carried, F.inline(F.array(fields)))
     valid = (
         F.col("_is_object") & F.col("seq").isNotNull() & F.col(key).isNotNull() & F.col("op").isin(*OPS)
     )
