@@ -83,7 +83,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     except Exception:
         pass
     try:
-        spark.read.format("binaryFile").load(path).limit(1).collect()
+        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
         return True
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
