@@ -92,15 +92,16 @@ def json_array_strings(obj: Column, path: str) -> Column:
     )
 
 
-def with_json_object(df, text: str, alias: str = "_obj"):
+def with_json_object(df, text: str, alias: str = "_obj", barrier: bool = True):
     """``df`` plus a column ``alias``: the VARIANT of the single JSON object in
     ``text``, else NULL.
 
     The text is parsed once into a column that the object check then reads
     three times; Catalyst keeps the two projections apart because merging them
-    would repeat the parse. The result comes out of a one-row ``inline``, so a
-    later filter on ``alias`` stays above it instead of being rewritten into a
-    parse at the scan (below any repartition that spreads the parsing).
+    would repeat the parse. With ``barrier`` the result comes out of a one-row
+    ``inline``, so a later filter on ``alias`` stays above it instead of being
+    rewritten into a parse at the scan (below any repartition that spreads the
+    parsing); callers that add their own barrier can skip it.
     """
     wrapped = f"{alias}_wrapped"
     carried = [F.col(f"`{c}`") for c in df.columns]
@@ -108,4 +109,6 @@ def with_json_object(df, text: str, alias: str = "_obj"):
     w = F.col(wrapped)
     first = F.variant_get(w, "$[0]", "variant")
     is_object = F.col(text).rlike(r"^\s*\{") & first.isNotNull() & F.variant_get(w, "$[1]", "variant").isNull()
+    if not barrier:
+        return staged.select(*carried, F.when(is_object, first).alias(alias))
     return staged.select(*carried, F.inline(F.array(F.struct(F.when(is_object, first).alias(alias)))))

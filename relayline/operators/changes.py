@@ -40,7 +40,7 @@ def decode_changes(
     the scan.
     """
     carried = [F.col(f"`{c}`") for c in feed.columns]
-    parsed = with_json_object(feed, body, "_obj")
+    parsed = with_json_object(feed, body, "_obj", barrier=False)
     names = ["seq", "op", key, "name", "qty", "depot", "ts"]
     # each field's VARIANT is taken once; the typed reads below use it twice
     parts = parsed.select(
