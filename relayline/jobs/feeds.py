@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from relayline.jobs.common import RUN_TS, table, work_dir
 from relayline.operators.changes import valid_changes
 from relayline.streaming.archive import archive_stream
-from relayline.streaming.counts import read_window_counts, window_count_stream
+from relayline.streaming.counts import finished_window_stream, read_finished_and_open
 from relayline.streaming.dedup import distinct_archive_stream, read_distinct_archive
 from relayline.streaming.fan_out import StreamBranch, fan_out_report, stream_fan_out
 from relayline.streaming.sources import read_event_stream
@@ -47,13 +47,14 @@ def stamped_feed_archive(
 
 
 def feed_batch_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Goods feed events per 1-second arrival window, as a replayable count log."""
+    """Goods feed events per 1-second arrival window: each finished window is
+    appended to a count log once; the result adds the windows still open."""
     base = root or work_dir(spark, "feed_counts")
-    window_count_stream(
+    finished_window_stream(
         feed_stream(spark, data_dir, "goods_feed"), "recv_ts", "1 second",
-        f"{base}/count_log", f"{base}/checkpoint",
+        f"{base}/count_log", f"{base}/open_windows", f"{base}/checkpoint",
     )
-    return read_window_counts(spark, f"{base}/count_log")
+    return read_finished_and_open(spark, f"{base}/count_log", f"{base}/open_windows")
 
 
 def feed_stream_fan_out(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

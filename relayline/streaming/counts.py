@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from relayline.operators.audit import consecutive_ids
 from relayline.operators.feeds import window_counts, window_word_counts
+from relayline.session import path_exists
 from relayline.streaming.runner import batch_path, foreach_batch, write_once
 
 
@@ -60,6 +61,59 @@ def batch_count_stream(
     return foreach_batch(feed, apply, checkpoint, trigger)
 
 
+def finished_window_stream(
+    feed: DataFrame,
+    time_column: str,
+    width: str,
+    count_log: str,
+    open_windows: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append each finished arrival window's count to a count log, once.
+
+    Windows are over the arrival time, so rows come in window order. Each
+    micro-batch adds its rows to the windows left open by the previous batch;
+    the latest of those windows (it holds the newest arrival) stays open and
+    is carried in ``open_windows`` to the next batch, every earlier one is
+    finished and appended to ``count_log``. Both are written once per batch folder, so a replay adds
+    nothing and a restart carries on from the last batch's open windows.
+    """
+    spark = feed.sparkSession
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        counts = window_counts(batch, time_column, width)
+        previous = batch_path(open_windows, batch_id - 1)
+        if batch_id > 0 and path_exists(spark, previous):
+            counts = counts.unionByName(spark.read.parquet(previous))
+        merged = counts.groupBy("window_start", "window_end").agg(
+            F.sum("events").cast("bigint").alias("events")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            latest = merged.select(F.max("window_start")).scalar()
+            done = F.coalesce(F.col("window_start") < latest, F.lit(False))
+            write_once(merged.where(done), batch_path(count_log, batch_id))
+            write_once(merged.where(~done), batch_path(open_windows, batch_id))
+        finally:
+            merged.unpersist()
+
+    return foreach_batch(feed, apply, checkpoint, trigger)
+
+
+def read_finished_and_open(spark: SparkSession, count_log: str, open_windows: str) -> DataFrame:
+    """Every window: the finished ones from the count log plus those still
+    open after the latest batch."""
+    finished = spark.read.parquet(count_log).drop("batch_id")
+    carried = spark.read.parquet(open_windows)
+    latest = carried.select(F.max("batch_id")).scalar()
+    still_open = carried.where(F.col("batch_id") == latest).drop("batch_id")
+    return (
+        finished.unionByName(still_open)
+        .groupBy("window_start", "window_end")
+        .agg(F.sum("events").cast("bigint").alias("events"))
+    )
+
+
 def read_window_counts(spark: SparkSession, count_log: str) -> DataFrame:
     """Window counts from a count log: partial rows of a window summed."""
     return (

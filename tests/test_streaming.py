@@ -187,3 +187,22 @@ def test_per_batch_counts_and_words(spark):
     word_count_stream(stream, "recv_ts", "5 seconds", f"{root}/wwords", f"{root}/ck3")
     total = {r.word: r["count"] for r in read_word_counts(spark, f"{root}/wwords").groupBy("word").sum("count").withColumnRenamed("sum(count)", "count").collect()}
     assert total == {"": 3, "a": 3, "b": 1}
+
+
+def test_finished_windows_are_logged_once_with_their_full_count(spark):
+    from relayline.streaming.counts import finished_window_stream, read_finished_and_open
+
+    root = scratch()
+    landing = f"{root}/landing"
+    t = datetime(2026, 3, 1)
+    # the second window spans both files; the last window stays open
+    first = [(t, "r", "a"), (t + timedelta(seconds=1, milliseconds=100), "r", "b")]
+    second = [(t + timedelta(seconds=1, milliseconds=700), "r", "c"), (t + timedelta(seconds=5), "r", "d")]
+    stage(spark, landing, first, "p1")
+    stage(spark, landing, second, "p2")
+    stream = read_event_stream(spark, watched(landing), schema=FEED, max_files_per_trigger=1)
+    finished_window_stream(stream, "recv_ts", "1 second", f"{root}/log", f"{root}/open", f"{root}/ck")
+    log = sorted((r.window_start, r.events) for r in spark.read.parquet(f"{root}/log").collect())
+    assert log == [(t, 1), (t + timedelta(seconds=1), 2)]
+    every = sorted((r.window_start, r.events) for r in read_finished_and_open(spark, f"{root}/log", f"{root}/open").collect())
+    assert every == [(t, 1), (t + timedelta(seconds=1), 2), (t + timedelta(seconds=5), 1)]
