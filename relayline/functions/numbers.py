@@ -32,6 +32,10 @@ DOUBLE_PATTERN = (
 )
 
 
+# The smallest positive normal double; below it precision drops digit by digit.
+SMALLEST_NORMAL = 2.2250738585072014e-308
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -100,12 +104,13 @@ def double_text(value) -> Column:
     at least: ``69.2``, ``100.0``, ``-0.0``, ``10000000.0``, ``NaN``,
     ``Infinity``.
 
-    Java prints the shortest digits whenever it prints at most 15 significant
-    digits (two different 15-digit decimals never share a double), so that
-    text is used directly, and rewritten to plain notation when Java chose
-    scientific. Longer outputs, where older JVMs may add a digit, are replaced
-    by the first of 1..17 significant digits that parses back to the same
-    double.
+    For normal doubles Java prints the shortest digits whenever it prints at
+    most 15 significant digits (two different 15-digit decimals never share a
+    normal double), so that text is used directly, and rewritten to plain
+    notation when Java chose scientific. Longer outputs, where older JVMs may
+    add a digit, and subnormal values, which carry fewer digits of precision,
+    are replaced by the first of 1..17 significant digits that parses back to
+    the same double.
     """
     v = _col(value).cast("double")
     java = v.cast("string")
@@ -123,7 +128,8 @@ def double_text(value) -> Column:
             ]
         )
 
-    short = F.when(significant <= 15, java).otherwise(F.transform(F.array(v), searched)[0])
+    trusted = (significant <= 15) & (F.abs(v) >= F.lit(SMALLEST_NORMAL))
+    short = F.when(trusted, java).otherwise(F.transform(F.array(v), searched)[0])
     as_plain = F.transform(
         F.array(short),
         lambda s: F.when(s.rlike("[eE]"), _scientific_to_plain(s)).otherwise(s),
@@ -133,6 +139,6 @@ def double_text(value) -> Column:
         .when(F.isnan(v), F.lit("NaN"))
         .when(v == float("inf"), F.lit("Infinity"))
         .when(v == float("-inf"), F.lit("-Infinity"))
-        .when(~java.contains("E") & (significant <= 15), java)
+        .when(~java.contains("E") & trusted, java)
         .otherwise(as_plain)
     )

@@ -119,3 +119,21 @@ def test_one_object_check_agrees_with_a_json_parser(spark, values):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.ok for r in df.select("i", json_object("t").isNotNull().alias("ok")).collect()}
     assert got == {i: one_object(t) for i, t in enumerate(texts)}
+
+
+def plain_repr(x: float) -> str:
+    from decimal import Decimal
+
+    text = format(Decimal(repr(x)), "f")
+    return text if "." in text else text + ".0"
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=200, max_size=300))
+def test_double_text_matches_python_shortest_repr(spark, values):
+    from relayline.functions.numbers import double_text
+
+    values = values + [5e-324, 1e23, 2.2250738585072014e-308, 1.7976931348623157e308, 0.1, -0.0]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, d double")
+    got = {r.i: r.s for r in df.select("i", double_text("d").alias("s")).collect()}
+    assert got == {i: plain_repr(v) for i, v in enumerate(values)}
