@@ -137,3 +137,40 @@ def test_double_text_matches_python_shortest_repr(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, d double")
     got = {r.i: r.s for r in df.select("i", double_text("d").alias("s")).collect()}
     assert got == {i: plain_repr(v) for i, v in enumerate(values)}
+
+
+def python_int(text, bits):
+    import re
+
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?[0-9]+", t):
+        return None
+    v = int(t)
+    return v if -(2 ** (bits - 1)) <= v < 2 ** (bits - 1) else None
+
+
+def python_double(text):
+    import re
+
+    t = text.strip(" ")
+    pattern = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity"
+    return float(t) if re.fullmatch(pattern, t) else None
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(st.text(alphabet="0123456789+-.eE xNaIfinty,", max_size=8), min_size=200, max_size=300))
+def test_strict_numbers_follow_the_grammar(spark, texts):
+    import math
+
+    from relayline.functions.numbers import parse_double, parse_int, parse_long
+
+    texts = texts + ["NaN", "Infinity", " -Infinity ", "1e400", "9223372036854775808", "2147483648", "-2147483648"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = df.select("i", parse_int("t").alias("a"), parse_long("t").alias("b"), parse_double("t").alias("c")).collect()
+    for r in rows:
+        t = texts[r.i]
+        assert r.a == python_int(t, 32) and r.b == python_int(t, 64), t
+        want = python_double(t)
+        assert (r.c is None and want is None) or (
+            r.c is not None and want is not None and (r.c == want or (math.isnan(r.c) and math.isnan(want)))
+        ), t
