@@ -139,7 +139,7 @@ def roster_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_roster_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema the JSON roster implies, one row per dotted field path."""
-    return infer_json_schema(roster_json(spark, data_dir), work_dir(spark, "roster_json_schema"))
+    return infer_json_schema(roster_json(spark, data_dir))
 
 
 def parsed_roster_json(spark: SparkSession, data_dir: str, with_rejects: bool = False):

@@ -45,8 +45,25 @@ def test_read_json_files_and_inference(spark):
     assert [g[:3] for g in got] == [("ana", 31, 72.0), ("bo", 21, None), ("cy", 19, 90.5)]
     assert got[2][3].city == "Oslo"
     lines = spark.read.text(root).withColumnRenamed("value", "line")
-    schema = {r.field: r.type for r in infer_json_schema(lines, f"{root}/landed").collect()}
+    schema = {r.field: r.type for r in infer_json_schema(lines).collect()}
     assert schema == {
         "address": "struct<city:string>", "address.city": "string", "age": "bigint",
         "name": "string", "score": "double", "tags": "array<string>",
     }
+
+
+def test_inference_follows_the_reader_on_awkward_input(spark):
+    # made-up records exercising type mixes, odd keys and empty values
+    rows = [
+        '{"a b": 1, "": 6, "big": 99999999999999999999, "o": {}, "d": 1.5, "m": 1, "arr": [1, "x"]}',
+        '{"d": 2, "big": 1, "m": "s", "n": null, "e": [], "nested": {"k": [{"z": true}]}, "f": 1e5}',
+        '[1, 2]',
+        'not json',
+    ]
+    lines = spark.createDataFrame([(r,) for r in rows], "line string")
+    got = {r.field: r.type for r in infer_json_schema(lines).collect()}
+    objects = spark.sparkContext.parallelize(rows[:2])
+    reader = spark.read.json(objects).schema
+    from relayline.sources.json import schema_paths
+
+    assert got == dict(schema_paths(reader))
