@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from relayline.jobs.common import table, work_dir
 from relayline.operators.feeds import distinct_per_group, parse_shipments, transit_times, window_word_counts
 from relayline.streaming.changes import current_status, latest_status_stream
-from relayline.streaming.counts import busy_window_rows, read_window_counts, window_count_stream
+from relayline.streaming.counts import flush_open_windows, volume_monitor_stream
 from relayline.streaming.runner import finish
 from relayline.streaming.sources import read_event_stream
 
@@ -72,24 +72,21 @@ def volume_monitor(
     spark: SparkSession, data_dir: str, run_batches_path: str, root: str | None = None
 ) -> DataFrame:
     """Archive the logistics feed and log each 5-second arrival window with
-    more than 2 events as a batch row of the latest run.
+    more than 2 events as a batch row of the latest run, as the feed streams.
 
     ``run_batches_path`` is the writable batch log (a Parquet folder); the new
-    rows are appended to it and returned.
+    rows are appended to it and returned. The run id is read once at start;
+    the window still open when the feed ends is logged last.
     """
     base = root or work_dir(spark, "volume_monitor")
     run_id = table(spark, data_dir, "runs").agg(F.max("id")).first()[0]
-    window_count_stream(
-        logistics_stream(spark, data_dir), "recv_ts", f"{MONITOR_WIDTH_SECONDS} seconds",
-        f"{base}/counts", f"{base}/checkpoint", archive=f"{base}/archive",
+    before = spark.read.parquet(run_batches_path).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    volume_monitor_stream(
+        logistics_stream(spark, data_dir), run_id, run_batches_path,
+        f"{base}/archive", f"{base}/open_windows", f"{base}/checkpoint", MONITOR_WIDTH_SECONDS,
     )
-    existing = spark.read.parquet(run_batches_path)
-    fresh = busy_window_rows(
-        read_window_counts(spark, f"{base}/counts"), run_id, existing, MONITOR_WIDTH_SECONDS
-    )
-    fresh.write.mode("errorifexists").parquet(f"{base}/new_rows")
-    spark.read.parquet(f"{base}/new_rows").write.mode("append").parquet(run_batches_path)
-    return spark.read.parquet(f"{base}/new_rows")
+    flush_open_windows(spark, f"{base}/open_windows", run_id, run_batches_path, MONITOR_WIDTH_SECONDS)
+    return spark.read.parquet(run_batches_path).where(F.col("id") > before)
 
 
 # Reference SQL (DuckDB) over the input tables for the logistics jobs.

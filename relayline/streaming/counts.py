@@ -100,6 +100,77 @@ def finished_window_stream(
     return foreach_batch(feed, apply, checkpoint, trigger)
 
 
+def volume_monitor_stream(
+    feed: DataFrame,
+    run_id: int,
+    run_batches: str,
+    archive: str,
+    open_windows: str,
+    checkpoint: str,
+    width_seconds: int = 5,
+    threshold: int = 2,
+    body: str = "body",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Archive every body and, as windows finish, append each arrival window
+    with more than ``threshold`` events to the batch log ``run_batches`` as a
+    row of run ``run_id``.
+
+    Each micro-batch archives its bodies once, adds its counts to the window
+    left open by the previous batch, logs the finished busy windows with ids
+    continuing from the log's highest id (``busy_window_rows``; windows the
+    log already holds for the run are skipped, so a replayed batch adds
+    nothing) and carries the open window on.
+    """
+    spark = feed.sparkSession
+    width = f"{width_seconds} seconds"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_once(cached.select(F.col(body).alias("value")), batch_path(archive, batch_id), "text")
+            counts = window_counts(cached, "recv_ts", width)
+            previous = batch_path(open_windows, batch_id - 1)
+            if batch_id > 0 and path_exists(spark, previous):
+                counts = counts.unionByName(spark.read.parquet(previous))
+            merged = counts.groupBy("window_start", "window_end").agg(
+                F.sum("events").cast("bigint").alias("events")
+            ).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                latest = merged.select(F.max("window_start")).scalar()
+                done = F.coalesce(F.col("window_start") < latest, F.lit(False))
+                existing = spark.read.parquet(run_batches)
+                fresh = busy_window_rows(merged.where(done), run_id, existing, width_seconds, threshold)
+                fresh.write.mode("append").parquet(run_batches)
+                write_once(merged.where(~done), batch_path(open_windows, batch_id))
+            finally:
+                merged.unpersist()
+        finally:
+            cached.unpersist()
+
+    return foreach_batch(feed, apply, checkpoint, trigger)
+
+
+def flush_open_windows(
+    spark: SparkSession,
+    open_windows: str,
+    run_id: int,
+    run_batches: str,
+    width_seconds: int = 5,
+    threshold: int = 2,
+) -> None:
+    """Log the window still open after the last batch, when the feed has
+    ended; logging it again later adds nothing."""
+    if not path_exists(spark, open_windows):
+        return
+    carried = spark.read.parquet(open_windows)
+    latest = carried.select(F.max("batch_id")).scalar()
+    still_open = carried.where(F.col("batch_id") == latest).drop("batch_id")
+    existing = spark.read.parquet(run_batches)
+    fresh = busy_window_rows(still_open, run_id, existing, width_seconds, threshold)
+    fresh.write.mode("append").parquet(run_batches)
+
+
 def read_finished_and_open(spark: SparkSession, count_log: str, open_windows: str) -> DataFrame:
     """Every window: the finished ones from the count log plus those still
     open after the latest batch."""

@@ -206,3 +206,33 @@ def test_finished_windows_are_logged_once_with_their_full_count(spark):
     assert log == [(t, 1), (t + timedelta(seconds=1), 2)]
     every = sorted((r.window_start, r.events) for r in read_finished_and_open(spark, f"{root}/log", f"{root}/open").collect())
     assert every == [(t, 1), (t + timedelta(seconds=1), 2), (t + timedelta(seconds=5), 1)]
+
+
+def test_volume_monitor_logs_each_busy_window_once(spark):
+    from relayline.streaming.counts import flush_open_windows, volume_monitor_stream
+
+    root = scratch()
+    landing = f"{root}/landing"
+    log = f"{root}/run_batches"
+    spark.createDataFrame(
+        [(7, 1, 3, datetime(2026, 3, 1), 4)], "id bigint, run_id bigint, batch_id bigint, ts timestamp, amount bigint"
+    ).write.parquet(log)
+    t = datetime(2026, 3, 2)
+    burst = [(t + timedelta(milliseconds=100 * i), "r", f"e{i}") for i in range(4)]      # window t: 4 rows
+    spill = [(t + timedelta(seconds=5, milliseconds=900), "r", "s1")]                    # window t+5 starts
+    later = [(t + timedelta(seconds=6), "r", "s2"), (t + timedelta(seconds=7), "r", "s3"),
+             (t + timedelta(seconds=12), "r", "quiet")]                                   # t+5 gets 3 rows
+    stage(spark, landing, burst + spill, "p1")
+
+    def run():
+        stream = read_event_stream(spark, watched(landing), schema=FEED, max_files_per_trigger=1)
+        volume_monitor_stream(stream, 20, log, f"{root}/archive", f"{root}/open", f"{root}/ck")
+
+    run()
+    stage(spark, landing, later, "p2")
+    run()
+    flush_open_windows(spark, f"{root}/open", 20, log)
+    flush_open_windows(spark, f"{root}/open", 20, log)
+    rows = sorted((r.id, r.run_id, r.ts, r.amount) for r in spark.read.parquet(log).where("id > 7").collect())
+    assert rows == [(8, 20, t, 4), (9, 20, t + timedelta(seconds=5), 3)]
+    assert spark.read.text(f"{root}/archive").count() == len(burst + spill + later)
