@@ -128,9 +128,29 @@ def latest_status_stream(
     return foreach_batch(feed, apply, checkpoint, trigger)
 
 
-def current_status(spark: SparkSession, log: str, upto: int | None = None) -> DataFrame:
-    """One row per waybill, its latest event, status trimmed and upper-cased."""
-    latest = _latest_events(read_log(spark, log, STATUS_LOG, upto))
+def compact_status(spark: SparkSession, log: str, target: str, upto: int) -> DataFrame:
+    """Write the latest event per waybill as of batch ``upto`` as a new base at
+    ``target``; later log batches then apply on top of it."""
+    _latest_events(read_log(spark, log, STATUS_LOG, upto)).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def current_status(
+    spark: SparkSession,
+    log: str,
+    upto: int | None = None,
+    base: DataFrame | None = None,
+    after: int | None = None,
+) -> DataFrame:
+    """One row per waybill, its latest event, status trimmed and upper-cased.
+
+    With ``base``, a log compacted through batch ``after``, only the later
+    batches are read on top of it.
+    """
+    events = read_log(spark, log, STATUS_LOG, upto, after if base is not None else None)
+    if base is not None:
+        events = base.unionByName(events)
+    latest = _latest_events(events)
     return latest.select(
         "waybill", F.upper(F.trim("status")).alias("status"), "event_time", "from_depot", "to_depot"
     )

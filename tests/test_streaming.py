@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from relayline.operators.changes import sync_table, valid_changes
 from relayline.sinks.snapshot import snapshot_dir
 from relayline.streaming.archive import archive_stream
-from relayline.streaming.changes import compact, current_status, current_table, latest_status_stream, sync_stream
+from relayline.streaming.changes import compact, compact_status, current_status, current_table, latest_status_stream, sync_stream
 from relayline.streaming.counts import read_window_counts, window_count_stream
 from relayline.streaming.dedup import distinct_archive_stream, read_distinct_archive
 from relayline.streaming.fan_out import StreamBranch, fan_out_report, stream_fan_out
@@ -143,6 +143,8 @@ def test_latest_status_and_fan_out(spark):
     latest_status_stream(read_event_stream(spark, watched(landing), schema=FEED), f"{root}/state", f"{root}/ck")
     got = [tuple(r) for r in current_status(spark, f"{root}/state").collect()]
     assert got == [("WB000000000001", "DISPATCHED", datetime(2026, 3, 1, 11), "D-01", "D-02")]
+    base = compact_status(spark, f"{root}/state", f"{root}/base", upto=0)
+    assert [tuple(r) for r in current_status(spark, f"{root}/state", base=base, after=0).collect()] == got
 
     branches = [
         StreamBranch("archive", lambda b: b.select(F.col("body").alias("value")), f"{root}/fa", "text"),
