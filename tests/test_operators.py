@@ -39,6 +39,7 @@ def lines(spark, texts):
 
 
 def test_delimited_lenient_rows(spark):
+    # made-up roster lines for the test, several malformed on purpose
     texts = ["1,spark,15", "2, bo , 21", "3,cy,x", "4,,30", "5,di,", "6,ed", "7,flo,40,extra", "8,gus,1.9", ""]
     got = parse_delimited(lines(spark, texts), ROSTER, ",", keep=["line_no"]).orderBy("line_no").collect()
     assert [tuple(r)[1:] for r in got] == [
@@ -140,6 +141,7 @@ def test_changes_latest_wins_and_tombstones_hold(spark):
         "goods_id bigint, name string, qty int, depot string, last_seq bigint",
     )
     t = datetime(2026, 3, 1)
+    # made-up feed deliveries for the test, some invalid on purpose
     rows = [
         (t, "r", change(20, "update", 1, "a2", 5, "D-09")),
         (t, "r", change(20, "update", 1, "a2", 5, "D-09")),  # repeated delivery

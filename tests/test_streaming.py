@@ -131,6 +131,7 @@ def test_latest_status_and_fan_out(spark):
     root = scratch()
     landing = f"{root}/landing"
     t = datetime(2026, 3, 2)
+    # made-up shipment events for the test, one malformed on purpose
     rows = [
         (t, "r", "WB000000000001|CREATED|D-01|D-02|2026-03-01 10:00:00|1.5|"),
         (t + timedelta(seconds=1), "r", "WB000000000001|dispatched |D-01|D-02|2026-03-01 11:00:00|1,5|x"),
