@@ -1,11 +1,17 @@
-"""Counting a feed as it streams: arrival-window counts, busy-window logging
-and per-window word counts.
-
-Each micro-batch writes its partial counts to its own folder of a count log,
-once, so a replayed batch adds no second copy of its rows. A
-window that spans two micro-batches has two partial rows; readers sum them.
-This keeps every count exact, including the last, still open window, without
-holding windows in streaming state.
+"""Counting a feed as it streams: per-batch counts, arrival-window counts,
+busy-window logging and word counts.
+
+Every output is written once to the micro-batch's own folder, so a replayed
+batch adds nothing. Two ways of logging arrival windows:
+
+* partial logs: each batch writes its own counts per window; a window that
+  spans two batches has two rows, which readers sum;
+* finished-window logs: each batch adds its counts to the window left open by
+  the previous batch, appends the windows that are now finished, once, and
+  carries the newest (still open) window to the next batch.
+
+Both keep every count exact, the last open window included, without holding
+windows in streaming state; only the open window is carried.
 """
 
 from __future__ import annotations
@@ -61,6 +67,22 @@ def batch_count_stream(
     return foreach_batch(feed, apply, checkpoint, trigger)
 
 
+def _carry_windows(
+    spark: SparkSession, counts: DataFrame, open_windows: str, batch_id: int
+) -> tuple[DataFrame, Column]:
+    """This batch's window counts merged with the window the previous batch
+    left open (persisted; the caller unpersists), and a flag column that is
+    true for finished windows: every window but the newest."""
+    previous = batch_path(open_windows, batch_id - 1)
+    if batch_id > 0 and path_exists(spark, previous):
+        counts = counts.unionByName(spark.read.parquet(previous))
+    merged = counts.groupBy("window_start", "window_end").agg(
+        F.sum("events").cast("bigint").alias("events")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    latest = merged.select(F.max("window_start")).scalar()
+    return merged, F.coalesce(F.col("window_start") < latest, F.lit(False))
+
+
 def finished_window_stream(
     feed: DataFrame,
     time_column: str,
@@ -76,22 +98,15 @@ def finished_window_stream(
     micro-batch adds its rows to the windows left open by the previous batch;
     the latest of those windows (it holds the newest arrival) stays open and
     is carried in ``open_windows`` to the next batch, every earlier one is
-    finished and appended to ``count_log``. Both are written once per batch folder, so a replay adds
-    nothing and a restart carries on from the last batch's open windows.
+    finished and appended to ``count_log``. Both are written once per batch
+    folder, so a replay adds nothing and a restart carries on from the last
+    batch's open window.
     """
     spark = feed.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        counts = window_counts(batch, time_column, width)
-        previous = batch_path(open_windows, batch_id - 1)
-        if batch_id > 0 and path_exists(spark, previous):
-            counts = counts.unionByName(spark.read.parquet(previous))
-        merged = counts.groupBy("window_start", "window_end").agg(
-            F.sum("events").cast("bigint").alias("events")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        merged, done = _carry_windows(spark, window_counts(batch, time_column, width), open_windows, batch_id)
         try:
-            latest = merged.select(F.max("window_start")).scalar()
-            done = F.coalesce(F.col("window_start") < latest, F.lit(False))
             write_once(merged.where(done), batch_path(count_log, batch_id))
             write_once(merged.where(~done), batch_path(open_windows, batch_id))
         finally:
@@ -129,16 +144,8 @@ def volume_monitor_stream(
         cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_once(cached.select(F.col(body).alias("value")), batch_path(archive, batch_id), "text")
-            counts = window_counts(cached, "recv_ts", width)
-            previous = batch_path(open_windows, batch_id - 1)
-            if batch_id > 0 and path_exists(spark, previous):
-                counts = counts.unionByName(spark.read.parquet(previous))
-            merged = counts.groupBy("window_start", "window_end").agg(
-                F.sum("events").cast("bigint").alias("events")
-            ).persist(StorageLevel.MEMORY_AND_DISK)
+            merged, done = _carry_windows(spark, window_counts(cached, "recv_ts", width), open_windows, batch_id)
             try:
-                latest = merged.select(F.max("window_start")).scalar()
-                done = F.coalesce(F.col("window_start") < latest, F.lit(False))
                 existing = spark.read.parquet(run_batches)
                 fresh = busy_window_rows(merged.where(done), run_id, existing, width_seconds, threshold)
                 fresh.write.mode("append").parquet(run_batches)
