@@ -57,3 +57,21 @@ def test_reconciliation_with_empty_logs(spark):
     got = sorted(tuple(r) for r in reconcile_runs(runs, counts, batches).collect())
     assert got == [(1, 1, None, None, None, None), (2, 0, 5, None, None, None)]
     assert dedup_batches(batches).count() == 0
+
+
+def test_text_landing_folder_streams_and_decodes(spark):
+    from pyspark.sql import functions as F
+
+    from relayline.streaming.sources import decode_value
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for n, lines in enumerate([["a", "b"], ["", "c é"]]):
+        with open(f"{root}/in{n}.txt", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stream = read_event_stream(spark, root, fmt="text", max_files_per_trigger=1)
+    archive_stream(stream, f"{out}/history", f"{out}/ck", column="value")
+    got = sorted(r.value for r in spark.read.text(f"{out}/history").collect())
+    assert got == ["", "a", "b", "c é"]
+    raw = spark.createDataFrame([(bytearray("é".encode()),)], "value binary")
+    assert decode_value(raw).select(F.col("value")).first()[0] == "é"
