@@ -63,7 +63,7 @@ def test_jdbc_overwrite_append_and_bad_mode(spark):
     url = f"jdbc:derby:{scratch()}/db;create=true"
     df = students(spark)
     write_jdbc(df, url, "students", DERBY, ["id", "name"], "overwrite")
-    write_jdbc(df, url, "students", DERBY, ["id", "name"], "append")
+    write_jdbc(df, url, "students", DERBY, ["id", "name"], "append", max_connections=1, batch_size=2)
     assert read_jdbc(spark, url, "students", DERBY).count() == 6
     write_jdbc(df, url, "students", DERBY, ["id", "name"], "overwrite")
     assert read_jdbc(spark, url, "students", DERBY).count() == 3
