@@ -24,6 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
 
     module_name, _, job_name = args.job.partition(".")
@@ -34,7 +35,10 @@ def main(argv: list[str] | None = None) -> None:
     if job is None or not callable(job):
         parser.error(f"no job {job_name!r} in relayline.jobs.{module_name}")
 
-    spark = SparkSession.builder.appName(f"relayline {args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"relayline {args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = job(spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
