@@ -65,17 +65,15 @@ def dedup_batches(batches: DataFrame) -> DataFrame:
     """Drop replayed batch rows: per ``(run_id, batch_id)`` keep the smallest id.
 
     Rows without a batch id are never replays and pass through without a
-    shuffle; only the rows with one are grouped.
+    shuffle. For the others the first id per batch is a partial ``min``
+    aggregate, and rows are kept by a semi join on batch and that id (ids
+    are nearly unique, so the join keys spread evenly): even a batch replayed
+    very many times never gathers in one task.
     """
     unnumbered = batches.where(F.col("batch_id").isNull())
     numbered = batches.where(F.col("batch_id").isNotNull())
-    first = Window.partitionBy("run_id", "batch_id").orderBy(F.col("id").asc())
-    kept = (
-        numbered.withColumn("_first", F.row_number().over(first))
-        .where(F.col("_first") == 1)
-        .drop("_first")
-    )
-    return unnumbered.unionByName(kept)
+    firsts = numbered.groupBy("run_id", "batch_id").agg(F.min("id").alias("id"))
+    return unnumbered.unionByName(numbered.join(firsts, ["run_id", "batch_id", "id"], "left_semi"))
 
 
 def reconcile_runs(runs: DataFrame, counts: DataFrame, batches: DataFrame) -> DataFrame:
