@@ -148,7 +148,9 @@ def consecutive_ids(
     partition's row count (one small row per partition) gives its offset, and
     a row's id is its partition's offset plus its position in the partition.
     The range-partitioned data is checkpointed so both passes see the same
-    partitions.
+    partitions. Rows with equal ``order_by`` values share a range partition,
+    so order by columns that (nearly) identify a row; ties are numbered in no
+    particular order.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
