@@ -166,3 +166,15 @@ def test_database_copy_with_parallel_scan(spark):
     )
     assert sorted(tuple(r) for r in copied.collect()) == rows
     assert target.endswith("/dst")
+
+
+def test_text_and_parquet_sinks_count_what_they_write(spark):
+    from relayline.sinks.base import ParquetSink, TextSink
+
+    root = scratch()
+    df = students(spark).select(F.concat_ws("|", "id", "name").alias("value"), "id")
+    assert TextSink(f"{root}/text").write(df.select("value")) == 3
+    assert TextSink(f"{root}/text").write(df.select("value").limit(1)) == 1
+    assert spark.read.text(f"{root}/text").count() == 4
+    assert ParquetSink(f"{root}/pq").write(df) == 3
+    assert sorted(r.id for r in spark.read.parquet(f"{root}/pq").collect()) == [1, 3, 4]
