@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from relayline.jobs.common import table, work_dir
 from relayline.operators.changes import (
+    change_history,
     daily_sync_stats,
     decode_changes,
     quarantine_summary,
@@ -65,6 +66,12 @@ def goods_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_summary(goods_feed(spark, data_dir))
 
 
+def goods_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version history of every goods key from its valid changes, in seq
+    order, each with the seq that replaced it, for as-of lookups."""
+    return change_history(goods_changes(spark, data_dir))
+
+
 def goods_stock_sync(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The goods table after streaming the whole change feed into it."""
     base = root or work_dir(spark, "goods_sync")
@@ -231,3 +238,10 @@ r AS (
   FROM o)
 SELECT host, day, reason, count(*) AS rows FROM r WHERE reason IS NOT NULL GROUP BY ALL
 """
+GOODS_CHANGE_HISTORY_SQL = (
+    "WITH v AS (SELECT goods_id, seq, min(struct_pack(op := op, name := name, qty := qty, depot := depot, "
+    "event_ts := event_ts)) AS c FROM (" + GOODS_CHANGES_SQL + ") GROUP BY goods_id, seq) "
+    "SELECT goods_id, seq, c.op, c.name, c.qty, c.depot, c.event_ts, "
+    "lead(seq) OVER (PARTITION BY goods_id ORDER BY seq) AS next_seq, "
+    "lead(seq) OVER (PARTITION BY goods_id ORDER BY seq) IS NULL AS is_current FROM v"
+)

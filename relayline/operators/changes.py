@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from relayline.functions.json import json_int, json_long, json_string, with_json_object
+from relayline.operators.audit import consecutive_ids
 
 OPS = ("insert", "update", "delete")
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -240,3 +241,30 @@ def top_changed_keys(changes: DataFrame, n: int = 10, key: str = "goods_id") ->
     # ranks over the n rows kept, not over the table
     order = Window.orderBy(F.col("changes").desc(), F.col(key).asc())
     return top.select(key, "changes", F.row_number().over(order).alias("rank"))
+
+
+def change_history(changes: DataFrame, key: str = "goods_id") -> DataFrame:
+    """Every distinct change of each key in ``seq`` order with the ``seq`` of
+    the version that replaced it (``next_seq``, NULL for the current one).
+
+    A window ``lead`` over each key would put a key carrying a large share of
+    the feed into one task. Instead the versions get consecutive positions in
+    (key, seq) order, numbered without a single-task sort, and each is joined
+    to the version at the next position: an equi-join on a unique key, so it
+    spreads evenly however skewed the keys are.
+    """
+    versions = (
+        changes.groupBy(key, "seq")
+        .agg(F.max(F.struct("op", "name", "qty", "depot", "event_ts")).alias("c"))
+        .select(key, "seq", "c.*")
+    )
+    numbered = consecutive_ids(versions, [key, "seq"], 0, "_pos")
+    following = numbered.select(
+        (F.col("_pos") - 1).alias("_pos"), F.col(key).alias("_next_key"), F.col("seq").alias("_next_seq")
+    )
+    joined = numbered.join(following, "_pos", "left")
+    next_seq = F.when(F.col("_next_key") == F.col(key), F.col("_next_seq"))
+    return joined.select(
+        key, "seq", "op", "name", "qty", "depot", "event_ts",
+        next_seq.alias("next_seq"), next_seq.isNull().alias("is_current"),
+    )
