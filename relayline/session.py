@@ -89,3 +89,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return False
         raise
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of the file system Spark resolves it on."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.makeQualified(hadoop_path).toString()
