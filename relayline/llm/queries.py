@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayline.llm import decontamination, exact_dedup, main_text, token_files, url_filter
+from relayline.llm import decontamination, exact_dedup, main_text, quality, token_files, url_filter
 from relayline.session import new_work_dir, unique_name
 
 
@@ -55,3 +55,8 @@ URL_RULES = [
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which page URLs to crawl: fixed rules first, learned path templates otherwise."""
     return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents sampled by how much they resemble those labelled good and not toxic."""
+    return quality.sample_by_importance(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

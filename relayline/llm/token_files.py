@@ -47,29 +47,37 @@ class TextEncoder:
     Such a tokenizer never joins characters across a single space between two
     words, so each distinct word is encoded once and reused; the ids equal
     those of encoding the whole text. Texts with other runs of white space go
-    to the tokenizer whole. ``max_words`` bounds the reuse table's size.
+    to the tokenizer whole. ``max_words`` bounds the words kept for reuse; those
+    not seen for long make room first.
     """
 
     _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,])")
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 1_400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
         self.words: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
+        self.first_words: dict[str, bytes] = {}
         self.marks = {mark: self._ids(mark) for mark in ".,"}
         size = self.tokenizer.get_vocab_size()
         self.spaced = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return self._array(text).tobytes()
+
+    def _array(self, text: str) -> np.ndarray:
+        # The batch call without offsets is the library's fastest.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        if len(self.words) > self.max_words:
-            self.words.clear()
+        if len(self.words) > self.max_words // 2:
+            self.words, self.older = {}, self.words
+            self.first_words.clear()
         split = [text.split(" ") for text in texts]
         self._learn([word for word in set().union(*(words[1:] for words in split)) if word not in self.words])
         return [self._joined(text, words) for text, words in zip(texts, split, strict=True)]
@@ -78,15 +86,22 @@ class TextEncoder:
         if len(words) == 1 or not words[0] or words[0][-1].isspace():
             return self._ids(text)
         try:
-            return self._ids(words[0]) + b"".join(map(self.words.__getitem__, words[1:]))
+            return self._first(words[0]) + b"".join(map(self.words.__getitem__, words[1:]))
         except TypeError:  # a word marked None: uneven white space
             return self._ids(text)
 
+    def _first(self, word: str) -> bytes:
+        if word not in self.first_words:
+            self.first_words[word] = self._ids(word)
+        return self.first_words[word]
+
     def _learn(self, unknown: list[str]) -> None:
         """Add the ids of words that follow a space; None if white space touches that space."""
         marked, rest = {}, {}
         for word in unknown:
-            if not word or word[0].isspace() or word[-1].isspace():
+            if word in self.older:
+                self.words[word] = self.older[word]
+            elif not word or word[0].isspace() or word[-1].isspace():
                 self.words[word] = None
             elif match := self._PLAIN.fullmatch(word):
                 marked[word] = match.groups()
@@ -94,7 +109,7 @@ class TextEncoder:
                 rest[word] = None
         rest |= {stem: None for stem, _ in marked.values() if stem not in self.words}
         for some in itertools.batched(rest, 1000):
-            ids = np.array(self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False).ids, dtype="<u4")
+            ids = self._array(" " + " ".join(some))
             starts = (np.flatnonzero(self.spaced[ids]) * 4).tolist()
             data = ids.tobytes()
             self.words.update(zip(some, (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)], strict=True)), strict=True))
