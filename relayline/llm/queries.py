@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayline.llm import decontamination, exact_dedup, main_text, quality, token_files, url_filter
+from relayline.llm.near_duplicates import near_duplicate_groups
 from relayline.session import new_work_dir, unique_name
 
 
@@ -60,3 +61,8 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents sampled by how much they resemble those labelled good and not toxic."""
     return quality.sample_by_importance(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicate_groups(_table(spark, data_dir, "documents"))
