@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayline.llm import decontamination, exact_dedup, main_text, quality, token_files, url_filter
+from relayline.llm import decontamination, exact_dedup, licenses, main_text, personal_data, quality, sampled_pieces, token_files, url_filter
 from relayline.llm.near_duplicates import near_duplicate_groups
 from relayline.session import new_work_dir, unique_name
 
@@ -66,3 +66,23 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return licenses.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def sampled_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document, decoded again."""
+    return sampled_pieces.sample_segmentations(_table(spark, data_dir, "documents"), piece_model())
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the tokenizer folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold personal data."""
+    return personal_data.find_personal_data(_table(spark, data_dir, "documents"))
