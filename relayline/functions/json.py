@@ -2,9 +2,9 @@
 
 ``try_parse_json`` parses each text once into a VARIANT, JVM-side. A text is
 *one JSON object* when, blanks around it aside, it holds exactly one JSON
-value and that value is an object. The check wraps the text in ``[...]`` and
-requires an array of exactly one element, which rejects trailing content
-(``{...} {...}``) that a plain parse would ignore.
+value and that value is an object. The check puts the text and an end mark
+into ``[...]`` and requires an array of exactly these two, which rejects
+trailing content (``{...} {...}``, ``{...}]``) that a plain parse would ignore.
 
 Field getters return a value only when the JSON type fits: ``json_long`` needs
 a JSON integer, ``json_string`` a JSON string, ``json_double`` any JSON number.
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+END_MARK = "end of line 7f1c"
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -25,11 +26,17 @@ def _col(c) -> Column:
 
 def json_object(text) -> Column:
     """VARIANT of the single JSON object in ``text``, else NULL."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
-    first = F.variant_get(wrapped, "$[0]", "variant")
-    second = F.variant_get(wrapped, "$[1]", "variant")
-    is_object = _col(text).rlike(r"^\s*\{") & first.isNotNull() & second.isNull()
-    return F.when(is_object, first)
+    wrapped = _wrapped(_col(text))
+    return F.when(_holds_one_object(_col(text), wrapped), F.variant_get(wrapped, "$[0]", "variant"))
+
+
+def _wrapped(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+
+
+def _holds_one_object(text: Column, wrapped: Column) -> Column:
+    ends = F.try_variant_get(wrapped, "$[1]", "string") == END_MARK
+    return text.rlike(r"^\s*\{") & F.coalesce(ends, F.lit(False)) & F.variant_get(wrapped, "$[2]", "variant").isNull()
 
 
 def json_field(obj: Column, path: str) -> Column:
@@ -105,10 +112,10 @@ def with_json_object(df, text: str, alias: str = "_obj", barrier: bool = True):
     """
     wrapped = f"{alias}_wrapped"
     carried = [F.col(f"`{c}`") for c in df.columns]
-    staged = df.select(*carried, F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]"))).alias(wrapped))
+    staged = df.select(*carried, _wrapped(F.col(text)).alias(wrapped))
     w = F.col(wrapped)
     first = F.variant_get(w, "$[0]", "variant")
-    is_object = F.col(text).rlike(r"^\s*\{") & first.isNotNull() & F.variant_get(w, "$[1]", "variant").isNull()
+    is_object = _holds_one_object(F.col(text), w)
     if not barrier:
         return staged.select(*carried, F.when(is_object, first).alias(alias))
     return staged.select(*carried, F.inline(F.array(F.struct(F.when(is_object, first).alias(alias)))))

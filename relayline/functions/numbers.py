@@ -25,10 +25,10 @@ from pyspark.sql.types import (
     ShortType,
 )
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DOUBLE_PATTERN = (
-    r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-    r"|^NaN$|^[+-]?Infinity$"
+    r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+    r"|^NaN\z|^[+-]?Infinity\z"
 )
 
 

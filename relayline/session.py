@@ -67,28 +67,12 @@ def spread(df):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, checked from the driver.
+    """Whether a file or folder exists on the file system Spark resolves the path on.
 
-    Uses Arrow's file systems (local, S3, GCS, HDFS when configured); other
-    schemes fall back to a Spark read of the path.
+    An error of that file system is raised, never taken for a missing path.
     """
-    try:
-        from pyarrow import fs as pafs
-
-        if "://" in path and not path.startswith("file://"):
-            filesystem, inner = pafs.FileSystem.from_uri(path)
-        else:
-            filesystem, inner = pafs.LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")
-        return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
-    except Exception:
-        pass
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
