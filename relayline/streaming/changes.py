@@ -29,8 +29,8 @@ from relayline.operators.changes import (
     merge_changes,
 )
 from relayline.operators.feeds import parse_shipments
-from relayline.session import path_exists, spread
-from relayline.streaming.runner import batch_path, foreach_batch, write_once
+from relayline.session import spread
+from relayline.streaming.runner import batch_path, foreach_batch, read_batches, write_once
 
 CHANGE_LOG = "goods_id bigint, seq bigint, op string, name string, qty int, depot string"
 
@@ -39,9 +39,9 @@ def read_log(
     spark: SparkSession, log: str, schema: str, upto: int | None = None, after: int | None = None
 ) -> DataFrame:
     """The change log's rows of batches ``after < n <= upto``; empty before the first batch."""
-    if not path_exists(spark, log):
+    df = read_batches(spark, log)
+    if df is None:
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(log)
     if upto is not None:
         df = df.where(F.col("batch_id") <= upto)
     if after is not None:

@@ -8,10 +8,10 @@ batch adds nothing. Two ways of logging arrival windows:
   spans two batches has two rows, which readers sum;
 * finished-window logs: each batch adds its counts to the window left open by
   the previous batch, appends the windows that are now finished, once, and
-  carries the newest (still open) window to the next batch.
+  carries those still open to the next batch.
 
-Both keep every count exact, the last open window included, without holding
-windows in streaming state; only the open window is carried.
+Both keep every count exact, the last open windows included, without holding
+windows in streaming state; only open windows are carried.
 """
 
 from __future__ import annotations
@@ -23,8 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from relayline.operators.audit import consecutive_ids
 from relayline.operators.feeds import window_counts, window_word_counts
-from relayline.session import path_exists
-from relayline.streaming.runner import batch_path, foreach_batch, write_once
+from relayline.streaming.runner import batch_path, foreach_batch, read_batches, write_once
 
 
 def window_count_stream(
@@ -68,19 +67,20 @@ def batch_count_stream(
 
 
 def _carry_windows(
-    spark: SparkSession, counts: DataFrame, open_windows: str, batch_id: int
+    spark: SparkSession, counts: DataFrame, open_windows: str, batch_id: int, delay: str
 ) -> tuple[DataFrame, Column]:
-    """This batch's window counts merged with the window the previous batch
+    """This batch's window counts merged with the windows the previous batch
     left open (persisted; the caller unpersists), and a flag column that is
-    true for finished windows: every window but the newest."""
-    previous = batch_path(open_windows, batch_id - 1)
-    if batch_id > 0 and path_exists(spark, previous):
-        counts = counts.unionByName(spark.read.parquet(previous))
+    true for finished windows: those that ended ``delay`` or more before the
+    newest window began."""
+    previous = read_batches(spark, open_windows, batch_id=batch_id - 1) if batch_id > 0 else None
+    if previous is not None:
+        counts = counts.unionByName(previous.drop("batch_id"))
     merged = counts.groupBy("window_start", "window_end").agg(
         F.sum("events").cast("bigint").alias("events")
     ).persist(StorageLevel.MEMORY_AND_DISK)
     latest = merged.select(F.max("window_start")).scalar()
-    return merged, F.coalesce(F.col("window_start") < latest, F.lit(False))
+    return merged, F.coalesce(F.col("window_end") + F.expr(f"INTERVAL {delay}") <= latest, F.lit(False))
 
 
 def finished_window_stream(
@@ -91,21 +91,22 @@ def finished_window_stream(
     open_windows: str,
     checkpoint: str,
     trigger: dict | None = None,
+    delay: str = "0 seconds",
 ) -> StreamingQuery:
     """Append each finished arrival window's count to a count log, once.
 
-    Windows are over the arrival time, so rows come in window order. Each
-    micro-batch adds its rows to the windows left open by the previous batch;
-    the latest of those windows (it holds the newest arrival) stays open and
-    is carried in ``open_windows`` to the next batch, every earlier one is
-    finished and appended to ``count_log``. Both are written once per batch
+    Each micro-batch adds its rows to the windows left open by the previous
+    batch. Windows that ended ``delay`` or more before the newest one began
+    are finished and appended to ``count_log``; the others are carried in
+    ``open_windows`` to the next batch. Rows that come later still get a
+    further row for their window, which readers sum. Both are written once per batch
     folder, so a replay adds nothing and a restart carries on from the last
     batch's open window.
     """
     spark = feed.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merged, done = _carry_windows(spark, window_counts(batch, time_column, width), open_windows, batch_id)
+        merged, done = _carry_windows(spark, window_counts(batch, time_column, width), open_windows, batch_id, delay)
         try:
             write_once(merged.where(done), batch_path(count_log, batch_id))
             write_once(merged.where(~done), batch_path(open_windows, batch_id))
@@ -126,16 +127,22 @@ def volume_monitor_stream(
     threshold: int = 2,
     body: str = "body",
     trigger: dict | None = None,
+    delay: str = "1 minute",
 ) -> StreamingQuery:
     """Archive every body and, as windows finish, append each arrival window
     with more than ``threshold`` events to the batch log ``run_batches`` as a
     row of run ``run_id``.
 
-    Each micro-batch archives its bodies once, adds its counts to the window
+    A window stays open until one begins ``delay`` or more after its end, so
+    relays may deliver that much out of order. Rows later than that are
+    archived, but no longer counted with their window.
+
+    Each micro-batch archives its bodies once, adds its counts to the windows
     left open by the previous batch, logs the finished busy windows with ids
     continuing from the log's highest id (``busy_window_rows``; windows the
     log already holds for the run are skipped, so a replayed batch adds
-    nothing) and carries the open window on.
+    nothing) and carries the open windows on. The batch log is only read when
+    a busy window has finished.
     """
     spark = feed.sparkSession
     width = f"{width_seconds} seconds"
@@ -144,11 +151,13 @@ def volume_monitor_stream(
         cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_once(cached.select(F.col(body).alias("value")), batch_path(archive, batch_id), "text")
-            merged, done = _carry_windows(spark, window_counts(cached, "recv_ts", width), open_windows, batch_id)
+            merged, done = _carry_windows(spark, window_counts(cached, "recv_ts", width), open_windows, batch_id, delay)
             try:
-                existing = spark.read.parquet(run_batches)
-                fresh = busy_window_rows(merged.where(done), run_id, existing, width_seconds, threshold)
-                fresh.write.mode("append").parquet(run_batches)
+                busy = merged.where(done & (F.col("events") > threshold))
+                if not busy.isEmpty():
+                    existing = spark.read.parquet(run_batches)
+                    fresh = busy_window_rows(busy, run_id, existing, width_seconds, threshold)
+                    fresh.write.mode("append").parquet(run_batches)
                 write_once(merged.where(~done), batch_path(open_windows, batch_id))
             finally:
                 merged.unpersist()
@@ -166,11 +175,11 @@ def flush_open_windows(
     width_seconds: int = 5,
     threshold: int = 2,
 ) -> None:
-    """Log the window still open after the last batch, when the feed has
-    ended; logging it again later adds nothing."""
-    if not path_exists(spark, open_windows):
+    """Log the busy windows still open after the last batch, when the feed has
+    ended; logging them again later adds nothing."""
+    carried = read_batches(spark, open_windows)
+    if carried is None:
         return
-    carried = spark.read.parquet(open_windows)
     latest = carried.select(F.max("batch_id")).scalar()
     still_open = carried.where(F.col("batch_id") == latest).drop("batch_id")
     existing = spark.read.parquet(run_batches)
@@ -181,8 +190,8 @@ def flush_open_windows(
 def read_finished_and_open(spark: SparkSession, count_log: str, open_windows: str) -> DataFrame:
     """Every window: the finished ones from the count log plus those still
     open after the latest batch."""
-    finished = spark.read.parquet(count_log).drop("batch_id")
-    carried = spark.read.parquet(open_windows)
+    finished = read_batches(spark, count_log).drop("batch_id")
+    carried = read_batches(spark, open_windows)
     latest = carried.select(F.max("batch_id")).scalar()
     still_open = carried.where(F.col("batch_id") == latest).drop("batch_id")
     return (
@@ -195,7 +204,7 @@ def read_finished_and_open(spark: SparkSession, count_log: str, open_windows: st
 def read_window_counts(spark: SparkSession, count_log: str) -> DataFrame:
     """Window counts from a count log: partial rows of a window summed."""
     return (
-        spark.read.parquet(count_log)
+        read_batches(spark, count_log)
         .groupBy("window_start", "window_end")
         .agg(F.sum("events").cast("bigint").alias("events"))
     )
@@ -256,7 +265,7 @@ def word_count_stream(
 
 def read_word_counts(spark: SparkSession, log: str) -> DataFrame:
     return (
-        spark.read.parquet(log)
+        read_batches(spark, log)
         .groupBy("window_start", "word")
         .agg(F.sum("count").cast("bigint").alias("count"))
     )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from relayline.streaming.runner import batch_path, finish, with_trigger, write_once
+from relayline.streaming.runner import batch_path, finish, read_batches, with_trigger, write_once
 
 
 def first_sightings(feed: DataFrame, body: str = "body") -> DataFrame:
@@ -56,4 +56,4 @@ def distinct_archive_stream(
 
 
 def read_distinct_archive(spark: SparkSession, archive: str) -> DataFrame:
-    return spark.read.parquet(archive).select("recv_ts", "line")
+    return read_batches(spark, archive).select("recv_ts", "line")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from relayline.session import spread
-from relayline.streaming.runner import batch_path, foreach_batch, write_once
+from relayline.streaming.runner import batch_path, foreach_batch, read_batches, write_once
 
 
 @dataclass
@@ -50,7 +50,7 @@ def fan_out_report(spark: SparkSession, branches: list[StreamBranch]) -> DataFra
     """``(target, rows)``: what each branch has written over the whole stream."""
     parts = []
     for b in branches:
-        df = spark.read.text(b.path) if b.fmt == "text" else spark.read.parquet(b.path)
+        df = read_batches(spark, b.path, b.fmt)
         parts.append(df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(b.target).alias("target"), "rows"))
     out = parts[0]
     for p in parts[1:]:

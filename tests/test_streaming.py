@@ -157,7 +157,7 @@ def test_latest_status_and_fan_out(spark):
 
 
 def test_replayed_batch_writes_once(spark):
-    from relayline.streaming.runner import batch_path, committed, write_once
+    from relayline.streaming.runner import batch_path, committed, read_batches, write_once
 
     root = scratch()
     df = spark.createDataFrame([(1,), (2,)], "x int")
@@ -166,7 +166,48 @@ def test_replayed_batch_writes_once(spark):
     write_once(df, target)
     write_once(df.union(df), target)  # a replay finds the batch written
     assert committed(spark, target)
-    assert sorted(r.x for r in spark.read.parquet(root).collect()) == [1, 2]
+    assert sorted((r.x, r.batch_id) for r in read_batches(spark, root).collect()) == [(1, 3), (2, 3)]
+
+
+def test_replay_ignores_the_files_of_an_attempt_that_never_finished(spark):
+    from relayline.streaming.runner import batch_path, committed, read_batches, write_once
+
+    root = scratch()
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    assert read_batches(spark, root) is None
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    df.write.options(**unmarked).parquet(f"{batch_path(root, 0)}/attempt=crashed")
+    assert not committed(spark, batch_path(root, 0)) and read_batches(spark, root) is None
+    write_once(df, batch_path(root, 0))
+    assert sorted(r.x for r in read_batches(spark, root).collect()) == [1, 2]
+
+
+def test_live_source_streams_into_an_archive(spark):
+    root = scratch()
+    events = read_event_stream(spark, fmt="rate-micro-batch", rowsPerBatch="5", numPartitions="1")
+    query, folder = archive_stream(
+        events.withColumn("body", F.col("value").cast("string")), f"{root}/out", f"{root}/ck", trigger={"processingTime": "0 seconds"}
+    )
+    while len(query.recentProgress) < 2 and query.isActive:
+        query.awaitTermination(0.2)
+    query.stop()
+    assert {"0", "1", "2", "3", "4"} <= {r.value for r in spark.read.text(folder).collect()}
+
+
+def test_volume_monitor_counts_rows_of_overlapping_files_together(spark):
+    from relayline.streaming.counts import flush_open_windows, volume_monitor_stream
+
+    root, t = scratch(), datetime(2026, 3, 2)
+    log = f"{root}/run_batches"
+    spark.createDataFrame([], "id bigint, run_id bigint, batch_id bigint, ts timestamp, amount bigint").write.parquet(log)
+    # made-up arrivals: each relay's file holds half of the window at t and runs on past it
+    stage(spark, f"{root}/landing", [(t + timedelta(seconds=s), "r1", "x") for s in (0, 1, 8)], "p1")
+    stage(spark, f"{root}/landing", [(t + timedelta(seconds=s), "r2", "x") for s in (2, 3, 90)], "p2")
+    stream = read_event_stream(spark, watched(f"{root}/landing"), schema=FEED, max_files_per_trigger=1)
+    volume_monitor_stream(stream, 20, log, f"{root}/archive", f"{root}/open", f"{root}/ck")
+    assert [(r.ts, r.amount) for r in spark.read.parquet(log).collect()] == [(t, 4)]
+    flush_open_windows(spark, f"{root}/open", 20, log)
+    assert spark.read.parquet(log).count() == 1
 
 
 def test_per_batch_counts_and_words(spark):
