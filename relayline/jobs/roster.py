@@ -21,7 +21,7 @@ from relayline.jobs.common import (
 )
 from relayline.operators.audit import count_rows
 from relayline.operators.columns import cast_columns, field_count, reference_order, select_columns, split_fields, strict_failures
-from relayline.plans.config import run_load_tree
+from relayline.plans.config import run_load_tree, validate_load_tree
 from relayline.plans.fan_out import fan_out
 from relayline.plans.steps import Step, apply_steps
 from relayline.session import unique_name
@@ -157,7 +157,7 @@ def roster_json_load(
     target: str = "roster_students",
     reject_path: str | None = None,
 ) -> DataFrame:
-    """JSON roster lines appended to a database table; other lines to a reject table.
+    """JSON roster lines appended to a database table; other lines, with their place, to a reject table.
 
     Databases store flat columns, so the nested ``address`` goes to
     ``address_city`` / ``address_zip`` and ``tags`` to its JSON text. Returns
@@ -171,7 +171,7 @@ def roster_json_load(
         accepted, rejected = parse_json_lines(
             parsed, ROSTER_JSON_SCHEMA, keep=["file_name", "line_no"], with_rejects=True
         )
-        rejected.select("file_name", "line_no").write.mode("errorifexists").parquet(reject_path or f"{root}/rejects")
+        rejected.write.mode("errorifexists").parquet(reject_path or f"{root}/rejects")
         flat = accepted.select(
             "file_name", "line_no", "id", "name", "age", "score",
             F.col("address.city").alias("address_city"),
@@ -250,8 +250,10 @@ def configured_load_from_json(
     """Run the roster load from its JSON step tree; returns rows per sink."""
     root = work_dir(spark, "configured_load")
     catalog_table = unique_name("configured_catalog")
+    tree = validate_load_tree(
+        configured_load_tree(f"{data_dir.rstrip('/')}/roster_lines.parquet", root, catalog_table, run_ts)
+    )
     create_table(spark, catalog_table, "id BIGINT, name STRING, age INT", f"{root}/catalog")
-    tree = configured_load_tree(f"{data_dir.rstrip('/')}/roster_lines.parquet", root, catalog_table, run_ts)
     return run_load_tree(spark, tree, count_log=f"{root}/count_log", run_id=run_id)
 
 

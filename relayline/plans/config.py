@@ -13,7 +13,8 @@ and writes the sinks depth first, in order. The tree is turned into a
 
 Source kinds: ``delimited_text`` (``path`` of text files, or ``lines_table``,
 a Parquet table with a ``line_column``; ``sep``, ``columns``, ``types``, both
-space separated), ``json_lines`` (``path`` or ``lines_table``; ``schema``),
+space separated), ``json_lines`` (``path`` or ``lines_table``;
+``schema``, inferred if left out),
 ``table`` (``name``), ``parquet`` (``path``).
 Transform kinds: the built-in steps of ``relayline.plans.steps``.
 Sink kinds: ``snapshot`` (``path``, ``run_ts``), ``catalog`` (``table``,
@@ -32,12 +33,12 @@ from relayline.plans.fan_out import Branch, fan_out
 from relayline.plans.steps import BUILT_IN_STEPS, Step
 from relayline.sinks.base import CatalogSink, JdbcSink, Sink, SnapshotSink
 from relayline.sinks.countlog import append_counts
-from relayline.sources.json import parse_json_lines
+from relayline.sources.json import inferred_schema, parse_json_lines
 from relayline.sources.text import parse_delimited, read_lines
 
 SOURCE_KINDS = {
     "delimited_text": {"sep", "columns", "types"},
-    "json_lines": {"schema"},
+    "json_lines": set(),
     "table": {"name"},
     "parquet": {"path"},
 }
@@ -97,6 +98,8 @@ def validate_load_tree(tree: dict | str) -> dict:
             ck, ca = child["step"], child.get("args", {})
             if ck in SINK_KINDS:
                 _require(ck, ca, SINK_KINDS[ck], here)
+                if ck == "jdbc" and ca.get("mode", "overwrite") not in ("overwrite", "append"):
+                    raise LoadTreeError(f"{here}: a jdbc sink overwrites or appends, not {ca['mode']!r}")
                 if child.get("children"):
                     raise LoadTreeError(f"{here}: sink {ck!r} cannot have children")
             elif ck in BUILT_IN_STEPS:
@@ -132,7 +135,8 @@ def _source(spark: SparkSession, kind: str, args: dict) -> tuple[DataFrame, str]
                 raise LoadTreeError("root: columns and types differ in length")
             ddl = ", ".join(f"`{n}` {t}" for n, t in zip(names, types))
             return parse_delimited(lines, ddl, args["sep"], line_column=column), label
-        return parse_json_lines(lines, args["schema"], line_column=column), label
+        schema = args.get("schema") or inferred_schema(lines, column)
+        return parse_json_lines(lines, schema, line_column=column), label
     if kind == "table":
         return spark.table(args["name"]), args["name"]
     return spark.read.parquet(args["path"]), args["path"]

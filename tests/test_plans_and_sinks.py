@@ -178,3 +178,28 @@ def test_text_and_parquet_sinks_count_what_they_write(spark):
     assert spark.read.text(f"{root}/text").count() == 4
     assert ParquetSink(f"{root}/pq").write(df) == 3
     assert sorted(r.id for r in spark.read.parquet(f"{root}/pq").collect()) == [1, 3, 4]
+
+
+def test_jdbc_sink_with_an_unknown_mode_is_rejected_before_any_write():
+    sink = {"step": "jdbc", "args": {"url": "jdbc:derby:memory:x", "table": "t", "mode": "upsert"}}
+    with pytest.raises(LoadTreeError, match="upsert"):
+        validate_load_tree({"step": "parquet", "args": {"path": "in"}, "children": [sink]})
+
+
+def test_load_tree_infers_the_schema_of_json_lines(spark):
+    root = tempfile.mkdtemp()
+    spark.createDataFrame([('{"id": 1, "name": "Ann"}',), ('{"id": 2, "score": 1.5}',)], "value string").write.text(f"{root}/in")
+    snapshot = {"step": "snapshot", "args": {"path": f"{root}/out", "run_ts": "2026-03-01T00:00:00"}}
+    run_load_tree(spark, {"step": "json_lines", "args": {"path": f"{root}/in"}, "children": [snapshot]}).collect()
+    lines = spark.read.text(snapshot_dir(f"{root}/out", datetime(2026, 3, 1)))
+    assert lines.count() == 2 and lines.where(F.col("value").contains("Ann")).count() == 1
+
+
+def test_rejected_json_lines_are_kept_with_their_place(spark, sf01):
+    from relayline.jobs.roster import roster_json_load
+
+    rejects = f"{tempfile.mkdtemp()}/rejects"
+    loaded = roster_json_load(spark, sf01, target=unique_name("roster"), reject_path=rejects).count()
+    kept = spark.read.parquet(rejects)
+    assert set(kept.columns) == {"file_name", "line_no", "line"}
+    assert kept.count() > 0 and kept.count() + loaded == spark.read.parquet(f"{sf01}/roster_json.parquet").count()
