@@ -9,9 +9,11 @@ surroundings stay denser than the page body.
 
 from __future__ import annotations
 
+import heapq
 import html
 import re
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +25,7 @@ from pyspark.sql import types as T
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe xmp noembed noframes".split())
 SKIPPED = frozenset(
-    "head nav aside footer form script style textarea title noscript iframe xmp noembed noframes template svg math "
+    "head nav aside footer script style textarea title noscript iframe xmp noembed noframes template svg math "
     "object audio video canvas button select dialog menu".split()
 )
 LISTS = frozenset("ul ol dl div table section p".split())
@@ -48,6 +50,14 @@ BOILERPLATE = re.compile(
     r"cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|comments?|replies|disqus|footer|masthead|site-header|"
     r"page-header|social|share|sharing|related|recommended|pagination|widget|complementary|contentinfo|search)(?![a-z])"
 )
+# Of these, names of reader comments, and names that end in such a word: "left-sidebar" is one, "has-sidebar" only mentions one.
+COMMENTS = re.compile(
+    r"(?:^|\s)(?:[a-z0-9]+-)*?(?<!no-)(?<!has-)(?<!with-)(?<!without-)(?:comments?|replies|disqus)"
+    r"(?!-(?:open|opened|closed|on|off|enabled|disabled|status|count)(?![a-z]))(?:-[a-z0-9-]*)?(?=\s|$)"
+)
+NAMED = re.compile(r"(?<!no-)(?<!has-)(?<!with-)(?<!without-)(?:" + BOILERPLATE.pattern + r")(?=\s|$)")
+MENTIONED, NAME, COMMENT = 1, 2, 3
+LEAST_TEXT = 500  # characters outside links that an element named as boilerplate needs to be the article all the same
 
 _MARKUP = re.compile(
     r"<!--.*?(?:--!?>|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^>]*+(?:>|\Z))|<[!?/][^>]*+(?:>|\Z)",
@@ -59,29 +69,36 @@ _HINT = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(
 class Element:
     """An element with its children and pieces of text in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "link_chars", "tags", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "skipped", "mark", "whole", "free", "article", "articles", "chars", "link_chars", "tags", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool):
-        self.tag, self.parent, self.parts, self.skipped = tag, parent, [], skipped
+    def __init__(self, tag: str, parent: Element | None, skipped: bool, mark: int = 0):
+        self.tag, self.parent, self.parts, self.skipped, self.mark = tag, parent, [], skipped, mark
 
 
-def _is_boilerplate(tag: str, attributes: str, parent: Element) -> bool:
+def _judge(tag: str, attributes: str, parent: Element) -> tuple[bool, int]:
+    """Whether an element never holds article text, and how strongly it is marked as something else."""
     if tag in SKIPPED:
-        return True
+        return True, 0
     if tag == "header" and not _inside(parent, {"article", "main"}):
-        return True
-    if len(attributes) < 4 or tag in ("html", "body", "article", "main") and "comment" not in attributes:
-        return False
+        return True, 0
+    mark = MENTIONED if tag == "form" else 0
+    article = tag in ("html", "body", "article", "main")
+    if len(attributes) < 4 or article and "comment" not in attributes:
+        return False, mark
     for match in _HINT.finditer(attributes):
         name, value = match[1].lower(), (match[2] or match[3] or match[4] or "").lower()
         if name in ("class", "id", "role"):
-            if BOILERPLATE.search(value.replace("_", "-")):
-                return True
+            value = value.replace("_", "-")
+            if BOILERPLATE.search(value):
+                if COMMENTS.search(value):
+                    mark = COMMENT
+                elif not article:
+                    mark = max(mark, NAME if NAMED.search(value) else MENTIONED)
         elif name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return True, mark
         elif name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-    return False
+            return True, mark
+    return False, mark
 
 
 def _inside(element: Element | None, tags: set[str]) -> bool:
@@ -135,7 +152,7 @@ def parse(page: str) -> Element:
         if tag in VOID:
             element.parts.append(" " if tag == "br" else Element(tag, element, False))
             continue
-        child = Element(tag, element, _is_boilerplate(tag, match["rest"], element))
+        child = Element(tag, element, *_judge(tag, match["rest"], element))
         element.parts.append(child)
         if tag in RAW:
             end = re.compile(f"</{tag}(?![a-z0-9-])", re.I).search(page, at)
@@ -145,17 +162,84 @@ def parse(page: str) -> Element:
     return root
 
 
-def measure(root: Element) -> list[Element]:
-    """Set every kept element's density and its children's total; children come first.
-
-    The density is the characters outside links per tag outside links.
-    """
+def _kept(root: Element) -> list[Element]:
+    """The elements that are not skipped; children come first."""
     order, stack = [], [root]
     while stack:
         element = stack.pop()
         order.append(element)
         stack.extend(part for part in element.parts if not isinstance(part, str) and not part.skipped)
     order.reverse()
+    return order
+
+
+def drop_marked(root: Element) -> None:
+    """Skip the marked elements, except those around the article.
+
+    A marked element stays if it holds the page's longest article or main
+    element, or more text than is left outside marked elements; three times as
+    much if its name ends in the marking word. Reader comments stay only around
+    a main element. Marked parts within an element that stays are judged in the
+    same way. Text in links does not count.
+    """
+    for element in _kept(root):
+        # Characters in all and outside marked parts, the longest article's, and the number of articles.
+        element.whole = element.free = element.article = element.articles = 0
+        for part in element.parts:
+            if isinstance(part, str):
+                size = 0 if element.tag == "a" else len(part.strip())
+                element.whole += size
+                element.free += size
+            elif not part.skipped and part.mark != COMMENT:
+                element.whole += part.whole
+                element.free += 0 if part.mark else part.free
+                element.article = max(element.article, part.article)
+                element.articles += part.articles
+        if element.tag == "a":
+            element.whole = element.free = 0
+        if element.tag in ("article", "main") and element.mark != COMMENT:
+            element.article, element.articles = max(element.article, element.whole), 1
+
+    free = article = 0
+    numbers = count()
+    marked: list[tuple[bool, int, int, int, Element]] = []  # largest first, comments last
+
+    def keep(element: Element) -> None:
+        nonlocal free, article
+        free += element.free
+        stack = [element]
+        while stack:
+            at = stack.pop()
+            if at.tag in ("article", "main"):
+                article = max(article, at.free)
+            for part in at.parts:
+                if not isinstance(part, str) and not part.skipped:
+                    if part.mark:
+                        heapq.heappush(marked, (part.mark == COMMENT, -part.article, -part.whole, next(numbers), part))
+                    else:
+                        stack.append(part)
+
+    keep(root)
+    while marked:
+        element = heapq.heappop(marked)[-1]
+        if element.mark == COMMENT:
+            stays = any(inner.tag == "main" for inner in _kept(element))
+        elif element.articles == 1 and element.article > article:
+            stays = True
+        else:
+            stays = element.whole > free if element.mark == MENTIONED else element.whole >= max(LEAST_TEXT, 3 * free)
+        if stays:
+            keep(element)
+        else:
+            element.skipped = True
+
+
+def measure(root: Element) -> list[Element]:
+    """Set every kept element's density and its children's total; children come first.
+
+    The density is the characters outside links per tag outside links.
+    """
+    order = _kept(root)
     for element in order:
         own = [part for part in element.parts if not isinstance(part, str) and not part.skipped]
         element.chars = sum(len(part.strip()) for part in element.parts if isinstance(part, str)) + sum(child.chars for child in own)
@@ -172,6 +256,7 @@ def measure(root: Element) -> list[Element]:
 
 def choose(root: Element) -> Element:
     """The element that holds the article."""
+    drop_marked(root)
     order = measure(root)
     best = max(order, key=lambda element: (element.total, element.density))
     body = next((element for element in order if element.tag == "body"), root)
@@ -230,7 +315,8 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", keep: tuple[str,
 
     Returns one row per page with the columns ``keep``, ``text`` and its
     length ``n_chars`` in characters. Menus, headers, footers, sidebars,
-    notices, adverts, forms, scripts, styles and reader comments are left out.
+    notices, adverts, forms, scripts, styles and reader comments are left out,
+    but not an element around the article that is a form or named like these.
     A null or empty page, or one without an article, has an empty text.
     """
     schema = T.StructType([*(pages.schema[name] for name in keep), T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])

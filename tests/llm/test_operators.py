@@ -112,6 +112,17 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert result == {1: "A & B\nFirst long paragraph of the article.\nSecond.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("inner", ["<article>{}</article>", "<main>{}</main>", "<div class='text'>{}</div>"])
+@pytest.mark.parametrize(
+    "wrapper",
+    ["<div class='layout has-sidebar'>{}</div>", "<div id='no-sidebar'>{}</div>", "<form id='page'><div class='with-comments'>{}</div></form>"],
+)
+def test_main_text_keeps_articles_in_marked_wrappers(wrapper, inner):
+    article = inner.format("<h1>Title</h1><p>First paragraph.<p>Second paragraph.")
+    page = wrapper.format(article + "<div class='sidebar'><p>About us</div>") + f"<div id='comments'><article>{'Nice read. ' * 90}</article></div>"
+    assert main_text.extract(f"<body><div class='menu'><a href=x>Home</a></div>{page}") == "Title\nFirst paragraph.\nSecond paragraph."
+
+
 def test_quality_sample_drops_what_resembles_bad_rows(spark):
     rng = random.Random(4)
     good = [(i, " ".join(rng.choices(["calm", "tree", "river", "stone"], k=30))) for i in range(300)]
