@@ -33,6 +33,8 @@ BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Elements that lay out a page or hold a paragraph, depending on what is in them.
+LAYOUT = frozenset("body center div main section table tbody td th thead tfoot tr header".split())
 # An opening tag ends these open elements, up to the nearest one of the second set.
 IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -69,10 +71,10 @@ _HINT = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(
 class Element:
     """An element with its children and pieces of text in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "skipped", "mark", "whole", "free", "article", "articles", "chars", "link_chars", "tags", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "skipped", "links", "mark", "whole", "free", "article", "articles", "chars", "link_chars", "tags", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool, mark: int = 0):
-        self.tag, self.parent, self.parts, self.skipped, self.mark = tag, parent, [], skipped, mark
+        self.tag, self.parent, self.parts, self.skipped, self.links, self.mark = tag, parent, [], skipped, False, mark
 
 
 def _judge(tag: str, attributes: str, parent: Element) -> tuple[bool, int]:
@@ -237,11 +239,12 @@ def drop_marked(root: Element) -> None:
 def measure(root: Element) -> list[Element]:
     """Set every kept element's density and its children's total; children come first.
 
-    The density is the characters outside links per tag outside links.
+    The density is the characters outside links per tag outside links. Lists of
+    links count for nothing.
     """
     order = _kept(root)
     for element in order:
-        own = [part for part in element.parts if not isinstance(part, str) and not part.skipped]
+        own = [part for part in element.parts if not isinstance(part, str) and not part.skipped and not part.links]
         element.chars = sum(len(part.strip()) for part in element.parts if isinstance(part, str)) + sum(child.chars for child in own)
         element.tags = sum(child.tags + 1 for child in own)
         whole = element.tag == "a"
@@ -249,8 +252,7 @@ def measure(root: Element) -> list[Element]:
         element.link_tags = sum(child.link_tags + (child.tag == "a") for child in own)
         element.total = sum(child.density for child in own)
         element.density = (element.chars - element.link_chars) / max(element.tags - element.link_tags, 1)
-        # A list of links is a menu, whatever its markup says.
-        element.skipped = element.tag in LISTS and element.link_tags >= 3 and element.link_chars >= 0.8 * element.chars
+        element.links = element.tag in LISTS and element.link_tags >= 3 and element.link_chars >= 0.8 * element.chars
     return order
 
 
@@ -277,6 +279,36 @@ def _only_child(element: Element) -> bool:
     return element.parent.chars == element.chars
 
 
+def _is_prose(element: Element) -> bool:
+    """Whether an element is a piece of running text, not a box of the page's layout."""
+    return element.chars > element.link_chars and (
+        element.tag not in LAYOUT or all(isinstance(part, str) or part.tag not in BLOCKS for part in element.parts)
+    )
+
+
+def drop_menus(chosen: Element) -> None:
+    """Skip the lists of links that are menus.
+
+    In an article element, or after text in the same box, such a list is part
+    of the text: sources, references, a paragraph of links.
+    """
+    stack = [(chosen, _inside(chosen, {"article"}), False)]
+    while stack:
+        element, in_article, after_text = stack.pop()
+        if in_article:
+            continue
+        for part in element.parts:
+            if isinstance(part, str):
+                after_text = after_text or bool(part.strip())
+            elif part.skipped:
+                continue
+            elif part.links:
+                part.skipped = not after_text
+            else:
+                stack.append((part, part.tag == "article", after_text and part.tag not in LAYOUT))
+                after_text = after_text or _is_prose(part)
+
+
 def blocks(element: Element) -> list[str]:
     """The text blocks of an element in page order, white space made plain."""
     found, current = [], []
@@ -307,7 +339,9 @@ def extract(page: str | None) -> str:
     """The article of a page as plain text, a line per block; empty if there is none."""
     if not page:
         return ""
-    return "\n".join(blocks(choose(parse(page))))
+    chosen = choose(parse(page))
+    drop_menus(chosen)
+    return "\n".join(blocks(chosen))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -123,6 +123,20 @@ def test_main_text_keeps_articles_in_marked_wrappers(wrapper, inner):
     assert main_text.extract(f"<body><div class='menu'><a href=x>Home</a></div>{page}") == "Title\nFirst paragraph.\nSecond paragraph."
 
 
+@pytest.mark.parametrize("box", ["article", "main", "div"])
+def test_main_text_keeps_lists_of_links_within_the_article(box):
+    links = [f"<a href={name}>{name} and more</a>" for name in "ABC"]
+    listed = "".join(f"<li>{link}" for link in links)
+    page = (
+        f"<body><ul>{listed}</ul><{box}><h1>Title</h1><p>A first paragraph of some length.<p>{', '.join(links)}</p><p>Another paragraph of text.</p>"
+        f"<section><h2>Sources</h2><ol>{listed}</ol></section></{box}><div><ul>{listed}</ul></div>"
+    )
+    names = [f"{name} and more" for name in "ABC"]
+    assert main_text.extract(page).split("\n") == [
+        "Title", "A first paragraph of some length.", ", ".join(names), "Another paragraph of text.", "Sources", *names
+    ]
+
+
 def test_quality_sample_drops_what_resembles_bad_rows(spark):
     rng = random.Random(4)
     good = [(i, " ".join(rng.choices(["calm", "tree", "river", "stone"], k=30))) for i in range(300)]
