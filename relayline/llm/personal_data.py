@@ -22,8 +22,22 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?+[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# Words that hold a digit or an at-sign may be identifiers of another format.
-OTHER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+
+
+def _other_format(taken: str = "") -> str:
+    """The pattern of what may be an identifier of another format.
+
+    That is a word with an at-sign, or words with digits, each a single space
+    after the last, up to one that ends in a punctuation mark. Words with a
+    character of ``taken`` are no part of it.
+    """
+    with_digit = rf"[^\s0-9@{taken}]*+[0-9][^\s@{taken}]*+(?!\S)"
+    return rf"(?<!\S)(?:[^\s@{taken}]*+@[^\s{taken}]*+(?!\S)|{with_digit}(?:(?<=[\p{{L}}0-9)])\x20{with_digit})*+)"
+
+
+OTHER = _other_format()
+TAKEN = "\0"  # stands for the characters of known identifiers
+BETWEEN = _other_format(r"\x00")
 
 KINDS = ["email", "ip", "card", "phone"]
 CONTEXT = 48  # characters before an identifier in which its two words of context lie
@@ -85,6 +99,36 @@ def _known_spans(text: Column) -> dict[str, Column]:
     }
 
 
+def _overlap(one: Column, other: Column) -> Column:
+    return (one["start"] < other["end"]) & (other["start"] < one["end"])
+
+
+def _may_be_identifier(span: Column) -> Column:
+    return (F.length(_digits(span["match"])) >= 5) | F.contains(span["match"], F.lit("@"))
+
+
+def _other_spans(text: Column, known: Column) -> Column:
+    """What may be an identifier of another format, outside the known ones."""
+
+    def outside(run: Column) -> Column:
+        def take(rest: Column, span: Column) -> Column:
+            start = F.greatest(span["start"], run["start"])
+            size = F.least(span["end"], run["end"]) - start
+            return F.overlay(rest, F.repeat(F.lit(TAKEN), size), start - run["start"] + 1, size)
+
+        rest = F.aggregate(F.filter(known, lambda span: _overlap(span, run)), run["match"], take)
+        return F.transform(
+            spans(rest, BETWEEN, F.lit(True)),
+            lambda span: F.struct(
+                (span["start"] + run["start"]).alias("start"), (span["end"] + run["start"]).alias("end"), span["match"].alias("match")
+            ),
+        )
+
+    runs = F.filter(spans(text, OTHER, text.rlike("[0-9@]")), _may_be_identifier)
+    apart = F.transform(runs, lambda run: F.when(F.exists(known, lambda span: _overlap(span, run)), outside(run)).otherwise(F.array(run)))
+    return F.filter(F.flatten(apart), _may_be_identifier)
+
+
 def _written(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
@@ -138,15 +182,16 @@ def find_personal_data(
     ``n_card`` and ``n_phone`` (matches of the fixed formats), ``base_sha256``
     (digest of their list) and ``spans`` (the list with what context added):
     ``kind:start:end`` by start and kind, joined with commas, in characters,
-    end exclusive. An identifier learned from context has at least five digits
-    or an at-sign and follows a pattern that ``least_seeds`` different known
+    end exclusive. An identifier learned from context has at least five digits,
+    in one word or in neighbouring ones, or an at-sign, and follows a pattern that ``least_seeds`` different known
     ones follow and that scores ``least_score`` after ``rounds`` rounds.
 
     Null and empty texts have no spans; rows that repeat an id have their own results.
     """
     text = F.col("text")
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    known = texts.withColumns(_known_spans(text)).withColumn("other", spans(text, OTHER, text.rlike("[0-9@]")))
+    known = texts.withColumns(_known_spans(text)).withColumn("known", F.concat(*KINDS))
+    known = known.withColumn("other", _other_spans(text, F.col("known")))
 
     def mention(kind: int | None):
         return lambda span: F.struct(
@@ -158,14 +203,12 @@ def find_personal_data(
         )
 
     base = F.concat(*(F.transform(name, mention(kind)) for kind, name in enumerate(KINDS)))
-    may_be = F.filter("other", lambda span: (F.length(_digits(span["match"])) >= 5) | F.contains(span["match"], F.lit("@")))
     # Rows are numbered once and written, so the number holds for the joins below.
     found = _written(
-        known.select(F.monotonically_increasing_id().alias("row"), "id", base.alias("base"), F.transform(may_be, mention(None)).alias("other")),
+        known.select(F.monotonically_increasing_id().alias("row"), "id", base.alias("base"), F.transform("other", mention(None)).alias("other")),
         "personal-data",
     )
-    apart = F.filter("other", lambda new: ~F.exists("base", lambda old: (new["start"] < old["end"]) & (old["start"] < new["end"])))
-    others = found.select("row", F.explode(apart).alias("span")).select("row", "span.*").filter("context <> ''")
+    others = found.select("row", F.explode("other").alias("span")).select("row", "span.*").filter("context <> ''")
     seeds = found.select(F.explode("base").alias("span")).select("span.*").filter("context <> ''")
     mentions = _written(seeds.unionByName(others.drop("row")).select("context", "match", "kind").distinct(), "mentions")
     patterns = confident_patterns(mentions, rounds, least_seeds, least_score)

@@ -187,6 +187,28 @@ def test_personal_data_formats_and_learned_context(spark):
     assert rows[92]["base_sha256"] == hashlib.sha256(b"ip:0:7,card:26:45").hexdigest()
 
 
-@pytest.mark.parametrize("text", ["a" * 50_000, "1 " * 20_000, "1.2." * 10_000, "a@" * 10_000])
+def test_learned_identifiers_may_be_written_in_groups(spark):
+    # Invented addresses and numbers.
+    seeds = [(i, f"please call number +1 (200) 555-01{i:02d} or write to a{i}@b.example") for i in range(30)]
+    texts = [
+        (90, "please call number 0200 555 0199 now"), (91, "please call number DE00 1234 1234 1234, 12 times"),
+        (92, "please call number 0200/5550199"), (93, "write to a@b.example 0200 5550199"), (94, "please call number 12 34 now"),
+        (95, "1.2.3.4 call number 5.6.7.8 12345 a@b.example"),
+    ]
+    rows = {row["doc_id"]: row["spans"] for row in personal_data.find_personal_data(frame(spark, seeds + texts)).collect()}
+    assert [rows[i] for i in range(90, 96)] == [
+        "phone:19:32", "phone:19:39", "phone:19:31", "email:9:20", "", "ip:0:7,ip:20:27,email:34:45"
+    ]
+
+
+def test_identifiers_of_other_formats_lie_outside_known_ones(spark):
+    # Invented addresses and numbers.
+    row = spark.createDataFrame([("é 1.2.3.4 0200 555 0199 5.6.7.8 12345 x1.2.3.4:54321 7 a@b.example 777 88",)], "text STRING")
+    known = personal_data.spans(F.col("text"), personal_data.IP, F.lit(True))
+    row = row.withColumn("known", known).select(personal_data._other_spans(F.col("text"), F.col("known")).alias("other"))
+    assert [span["match"] for span in row.first()["other"]] == ["0200 555 0199", "12345", "a@b.example", "777 88"]
+
+
+@pytest.mark.parametrize("text", ["a" * 50_000, "1.2.3.4 " * 5_000, "1 " * 20_000, "1.2." * 10_000, "a@" * 10_000])
 def test_long_runs_take_linear_time(spark, text):
     assert personal_data.find_personal_data(frame(spark, [(1, text)])).count() == 1
