@@ -9,6 +9,7 @@ additional words, and gives the share of the template that is present.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -18,20 +19,87 @@ from pyspark.sql import functions as F
 
 from relayline.llm.hashing import ALPHANUMERIC, hash_words, mix, text_bytes
 
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    families = [
+        ("GPL", "General Public License", ["1", "2", "3"]),
+        ("GPL", "Public License", ["1", "2", "3"]),  # a common short form
+        ("LGPL", "Library General Public License", ["2"]),
+        ("LGPL", "Lesser General Public License", ["2.1", "3"]),
+        ("AGPL", "Affero General Public License", ["3"]),
+        ("GFDL", "Free Documentation License", ["1.1", "1.2", "1.3"]),
+    ]
+    for name, title, versions in families:
+        program = (
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {title}"
+            if name != "GFDL"
+            else f"Permission is granted to copy, distribute and/or modify this document under the terms of the GNU {title}"
+        )
+        yield name, f"This work is licensed under the GNU {title}."
+        yield name, program
+        for version in versions:
+            full = f"{name}-{version}" if "." in version else f"{name}-{version}.0"
+            yield full, f"This work is licensed under the GNU {title}, version {version}."
+            yield full, f"This work is licensed under the GNU {title} v{version}."
+            if name == "GFDL":
+                yield full, f"{program}, Version {version}"
+            else:
+                yield full, f"{program} as published by the Free Software Foundation, either version {version} of the License"
+                yield full, f"{program} as published by the Free Software Foundation, version {version}"
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, str]]:
+    for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        no_derivatives = "NoDerivatives" if version == "4.0" else "NoDerivs"
+        terms = {"": "", "-SA": "-ShareAlike", "-ND": f"-{no_derivatives}", "-NC": "-NonCommercial"}
+        terms |= {"-NC-SA": "-NonCommercial-ShareAlike", "-NC-ND": f"-NonCommercial-{no_derivatives}"}
+        for short, long in terms.items():
+            yield f"CC-BY{short}-{version}", f"Licensed under CC BY{short} {version}."
+            # Words such as "International" and "Unported" may follow the version.
+            yield f"CC-BY{short}-{version}", f"This work is licensed under a Creative Commons Attribution{long} {version} License."
+
+
 # Customary notices of public licences.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("BSD", "Released under the BSD License."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("ISC", "Released under the ISC License."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("Apache-1.1", "Licensed under the Apache Software License, Version 1.1."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Licensed under the Apache License v2.0."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v2.0."),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EUPL-1.1", "Licensed under the European Union Public Licence, Version 1.1"),
+    ("EUPL-1.2", "Licensed under the European Union Public Licence, Version 1.2"),
+    ("CDDL-1.0", "subject to the terms of the Common Development and Distribution License, Version 1.0"),
+    ("CDDL-1.1", "subject to the terms of the Common Development and Distribution License, Version 1.1"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Artistic-2.0", "Released under the Artistic License 2.0."),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages"),
+    ("WTFPL", "Do What The Fuck You Want To Public License"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Unlicense", "Released under the Unlicense."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("CC0-1.0", "This work is licensed under the Creative Commons CC0 1.0 Universal Public Domain Dedication."),
+    ("ODbL-1.0", "This database is made available under the Open Database License"),
+    *_gnu_notices(),
+    *_creative_commons_notices(),
 ]
+# Words that tell related licences apart: a notice without those of its template is another licence's.
+TELLING = re.compile(
+    r"\b(?:MIT|BSD|ISC|Apache|Mozilla|Eclipse|European|Boost|Artistic|Unlicense|CC0|GNU(?= Public)|General|Library|Lesser|Affero|Documentation|ShareAlike|"
+    r"NonCommercial|NoDerivatives|NoDerivs|(?<=-)(?:SA|NC|ND)|v[0-9]{1,2}|(?<=version )[0-9]{1,2}|(?<=v\. )[0-9]{1,2}|(?<=License )[0-9]{1,2}|"
+    r"(?<=BY )[0-9]{1,2}|(?<=-SA )[0-9]{1,2}|(?<=-NC )[0-9]{1,2}|(?<=-ND )[0-9]{1,2}|[0-9](?=\.[0-9] License))\b",
+    re.I,
+)
 SHINGLE = 3
 WINDOW = 3
 
@@ -50,6 +118,9 @@ class TemplateIndex:
     def __init__(self, templates: list[tuple[str, str]]):
         _, hashes, bounds = hash_words(*text_bytes(pa.array([text for _, text in templates], pa.string())), ALPHANUMERIC)
         self.names = [name for name, _ in templates]
+        telling = [" ".join(TELLING.findall(text)) for _, text in templates]
+        _, words, ends = hash_words(*text_bytes(pa.array(telling, pa.string())), ALPHANUMERIC)
+        self.telling = [set(words[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:], strict=True)]
         self.words = [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for number, words in enumerate(self.words):
@@ -108,8 +179,9 @@ def find_licenses(
     words; words are letters and digits, A-Z as a-z. Returns a row per notice
     found: the id, ``license``, ``coverage`` (the share of the template's words
     present, at least ``coverage``) and its ``start`` and ``end`` in characters
-    (end exclusive). Where notices overlap, the one with most matched words is
-    reported. Null and empty texts have none; repeated rows are reported each.
+    (end exclusive). Words that tell related licences apart, such as "Lesser" or
+    a version, must be present. Where notices overlap, the one with most matched
+    words is reported, of several the one with the largest share. Null and empty texts have none; repeated rows are reported each.
     """
     index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates))
 
@@ -153,11 +225,11 @@ def notices(index: TemplateIndex, words: np.ndarray, coverage: float, band: int)
         tried.add((number, shift))
         template = index.words[number]
         matches, first, last = align(template, words, shift, band)
-        if matches >= coverage * len(template):
-            options.append((matches, -(last - first), -first, number, last))
+        if matches >= coverage * len(template) and index.telling[number] <= set(words[first : last + 1].tolist()):
+            options.append((matches, matches / len(template), -(last - first), -first, number, last))
     taken: list[tuple[str, float, int, int]] = []
-    for matches, _, first, number, last in sorted(options, reverse=True):
+    for matches, share, _, first, number, last in sorted(options, reverse=True):
         first = -first
         if all(last < a or first > b for _, _, a, b in taken):
-            taken.append((index.names[number], matches / len(index.words[number]), first, last))
+            taken.append((index.names[number], share, first, last))
     return sorted(taken, key=lambda notice: notice[2])

@@ -176,6 +176,29 @@ def test_licence_notices_are_found_despite_changes(spark):
     ]
 
 
+def test_every_licence_template_is_found_under_its_own_name(spark):
+    texts = [f"Some words. {notice} More words." for _, notice in licenses.TEMPLATES]
+    rows = licenses.find_licenses(frame(spark, list(enumerate(texts)))).collect()
+    assert sorted((row["doc_id"], row["license"]) for row in rows) == [(i, name) for i, (name, _) in enumerate(licenses.TEMPLATES)]
+
+
+def test_related_licences_are_told_apart(spark):
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License, version 9.": ["GPL"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        "This work is licensed under the GNU Public License, version 3.": ["GPL-3.0"],
+        "This work is licensed under the General Public License, version 3.": ["GPL-3.0"],
+        "This work is licensed under the Example Public License.": [],
+        "Released under the Example License.": [],
+        "Licensed under the Apache License, Version 2": ["Apache-2.0"],
+    }
+    rows = licenses.find_licenses(frame(spark, list(enumerate(texts)))).collect()
+    assert [[row["license"] for row in rows if row["doc_id"] == i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_personal_data_formats_and_learned_context(spark):
     # Invented addresses and numbers.
     seeds = [(i, f"é please call number +1 (200) 555-01{i:02d} or write to a{i}@b.example") for i in range(30)]
