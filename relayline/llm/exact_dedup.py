@@ -8,7 +8,7 @@ digests and ids are shuffled, never texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayline.session import new_work_dir
@@ -37,10 +37,7 @@ class DigestIndex:
         empty batch gives no rows and leaves the index as it is.
         """
         digests = self._written(
-            docs.select(
-                F.col(id_col).alias("id"),
-                F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256)).alias("digest"),
-            ),
+            docs.select(F.col(id_col).alias("id"), F.unhex(_text_sha256(text_col)).alias("digest")),
             "digests",
         )
         groups = digests.groupBy("digest").agg(F.max("id").alias("batch_id"), F.count(F.lit(1)).alias("group_size"))
@@ -79,7 +76,26 @@ class DigestIndex:
         return self.spark.read.parquet(path)
 
 
+def _text_sha256(text_col: str) -> Column:
+    return F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256)
+
+
 def drop_exact_copies(index: DigestIndex, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    kept = index.add(docs, id_col, text_col).filter("kept").select(F.col(id_col).alias("_kept_id")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(F.col("_kept_id")), "left_semi")
+    """The rows of ``docs`` that stay, with all their columns: one of each new text.
+
+    Of rows that repeat both id and text, any one stays.
+    """
+    kept = index.add(docs, id_col, text_col).filter("kept")
+    kept = kept.groupBy(F.col(id_col).alias("_kept_id"), F.col("text_sha256").alias("_kept_text")).agg(F.count(F.lit(1)).alias("_rows"))
+    kept = index._written(kept, "kept")
+
+    def matching(some: DataFrame) -> DataFrame:
+        rows = docs.withColumn("_text_sha256", _text_sha256(text_col))
+        return rows.join(some, F.col(id_col).eqNullSafe(F.col("_kept_id")) & (F.col("_text_sha256") == F.col("_kept_text")), "left_semi")
+
+    # Only rows that repeat are gathered by their text.
+    repeated = kept.filter("_rows > 1")
+    single = matching(kept.filter("_rows = 1"))
+    if not repeated.isEmpty():
+        single = single.unionByName(matching(repeated).dropDuplicates(["_text_sha256"]))
+    return single.drop("_text_sha256")

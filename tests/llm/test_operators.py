@@ -46,6 +46,13 @@ def test_exact_dedup_keeps_the_largest_id_across_batches(spark):
     assert index.add(frame(spark, [])).count() == 0
 
 
+def test_one_row_of_each_text_stays_when_ids_repeat(spark):
+    docs = frame(spark, [(1, "a"), (1, "a"), (1, "b"), (2, "b"), (1, "c"), (None, "d"), (None, "d"), (3, None), (3, "")])
+    kept = exact_dedup.drop_exact_copies(exact_dedup.DigestIndex(spark, unique_name("digests"), buckets=4), docs)
+    assert kept.columns == docs.columns
+    assert sorted((row["text"] or "", row["doc_id"]) for row in kept.collect()) == [("", 3), ("a", 1), ("b", 2), ("c", 1), ("d", None)]
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark):
     import os
 
