@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayline.llm import decontamination, exact_dedup, licenses, main_text, personal_data, quality, sampled_pieces, token_files, url_filter
+from relayline.llm import decontamination, exact_dedup, language_id, licenses, main_text, personal_data, quality, sampled_pieces, token_files, url_filter
 from relayline.llm.near_duplicates import near_duplicate_groups
+from relayline.llm.phrases import find_phrases
+from relayline.llm.source_divergence import audit_sources
 from relayline.session import new_work_dir, unique_name
 
 
@@ -86,3 +88,21 @@ def piece_model() -> str:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where documents hold personal data."""
     return personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of four fifths of them."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    network = language_id.train(language_id.labelled_sample(docs.where(~held_out)))
+    return language_id.identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), network).drop("text")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of every source is from its language's and from other sources'."""
+    return audit_sources(_table(spark, data_dir, "documents"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The multi-word phrases that hold together best in each language."""
+    return find_phrases(_table(spark, data_dir, "documents"))
