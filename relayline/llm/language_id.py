@@ -30,21 +30,25 @@ FILTERS = 16
 BYTE_VALUES = 6
 TEXTS_PER_LANG = 500
 WINDOWS_PER_TEXT = 6
-STEPS = 900
+STEPS = 300
 UNKNOWN = "und"
 LETTER = r"\p{L}"
 
 # Windows that pass through the network at a time; bounds its working arrays.
-WINDOWS_AT_ONCE = 512
+WINDOWS_AT_ONCE = 64
+
+
+# Which weights each filter has: those beyond its width are none.
+_WITHIN = np.concatenate([np.repeat(np.arange(max(WIDTHS)) < width, BYTE_VALUES)[:, None].repeat(FILTERS, axis=1) for width in WIDTHS], axis=1)
 
 
 @dataclass
 class ByteNetwork:
-    """``bytes``: values of every byte; ``filters``: weights by width; ``out``: the softmax layer."""
+    """``bytes``: values of every byte; ``filters``: a column per filter; ``out``: the softmax layer."""
 
     langs: list[str]
     bytes: np.ndarray
-    filters: list[np.ndarray]
+    filters: np.ndarray
     bias: np.ndarray
     out: np.ndarray
     out_bias: np.ndarray
@@ -54,52 +58,44 @@ class ByteNetwork:
         def weights(*shape: int) -> np.ndarray:
             return rng.normal(0, shape[0] ** -0.5, shape).astype(np.float32)
 
-        features = len(WIDTHS) * FILTERS
         return cls(
             langs,
             rng.normal(0, 1, (256, BYTE_VALUES)).astype(np.float32),
-            [weights(width * BYTE_VALUES, FILTERS) for width in WIDTHS],
-            np.zeros(features, np.float32),
-            weights(features, len(langs)),
+            weights(*_WITHIN.shape) * _WITHIN,
+            np.zeros(_WITHIN.shape[1], np.float32),
+            weights(_WITHIN.shape[1], len(langs)),
             np.zeros(len(langs), np.float32),
         )
 
     def parameters(self) -> list[np.ndarray]:
-        return [self.bytes, *self.filters, self.bias, self.out, self.out_bias]
+        return [self.bytes, self.filters, self.bias, self.out, self.out_bias]
 
-    def responses(self, windows: np.ndarray) -> Iterator[np.ndarray]:
-        """How every filter of a width responds at every place of every window, width by width."""
+    def responses(self, windows: np.ndarray) -> np.ndarray:
+        """How every filter responds at every place of every window."""
         values = self.bytes[windows].reshape(len(windows), -1)
-        for width, weights in zip(WIDTHS, self.filters, strict=True):
-            patches = sliding_window_view(values, width * BYTE_VALUES, axis=1)[:, ::BYTE_VALUES]
-            yield (patches.reshape(-1, width * BYTE_VALUES) @ weights).reshape(len(windows), -1, FILTERS)
+        patches = sliding_window_view(values, len(self.filters), axis=1)[:, ::BYTE_VALUES]
+        return (patches.reshape(-1, len(self.filters)) @ self.filters).reshape(len(windows), -1, self.filters.shape[1])
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        tops = np.concatenate([responses.max(axis=1) for responses in self.responses(windows)], axis=1)
-        return softmax(np.maximum(tops + self.bias, 0) @ self.out + self.out_bias)
+        return softmax(np.maximum(self.responses(windows).max(axis=1) + self.bias, 0) @ self.out + self.out_bias)
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """Of the mean cross-entropy, for ``parameters`` in their order."""
-        places, tops = [], []
-        for responses in self.responses(windows):
-            places.append(responses.argmax(axis=1))
-            tops.append(np.take_along_axis(responses, places[-1][:, None], axis=1)[:, 0])
-        places, tops = np.concatenate(places, axis=1), np.concatenate(tops, axis=1) + self.bias
+        responses = self.responses(windows)
+        places = responses.argmax(axis=1)
+        tops = np.take_along_axis(responses, places[:, None], axis=1)[:, 0] + self.bias
         features = np.maximum(tops, 0)
         error = softmax(features @ self.out + self.out_bias)
         error[np.arange(len(labels)), labels] -= 1
         error /= len(labels)
         back = (error @ self.out.T) * (tops > 0)
-        of_bytes, of_filters = np.zeros_like(self.bytes), []
-        for k, (width, weights) in enumerate(zip(WIDTHS, self.filters, strict=True)):
-            own = slice(k * FILTERS, (k + 1) * FILTERS)
-            # Only the bytes under each filter's strongest response take part.
-            under = np.take_along_axis(windows[:, None], places[:, own, None] + np.arange(width), axis=2)
-            patches = self.bytes[under].reshape(len(windows), FILTERS, -1)
-            of_filters.append(np.einsum("nfp,nf->pf", patches, back[:, own]))
-            onto = (back[:, own, None] * weights.T).reshape(-1, BYTE_VALUES)
-            np.add.at(of_bytes, under.reshape(-1), onto)
-        return [of_bytes, *of_filters, back.sum(axis=0), features.T @ error, error.sum(axis=0)]
+        # Only the bytes under each filter's strongest response take part.
+        under = np.take_along_axis(windows[:, None], places[:, :, None] + np.arange(max(WIDTHS)), axis=2)
+        patches = self.bytes[under].reshape(*places.shape, -1)
+        of_filters = np.einsum("nfp,nf->pf", patches, back) * _WITHIN
+        of_bytes = np.zeros_like(self.bytes)
+        np.add.at(of_bytes, under.reshape(-1), (back[:, :, None] * self.filters.T).reshape(-1, BYTE_VALUES))
+        return [of_bytes, of_filters, back.sum(axis=0), features.T @ error, error.sum(axis=0)]
 
 
 def softmax(x: np.ndarray) -> np.ndarray:

@@ -149,9 +149,8 @@ def test_every_byte_of_a_text_is_in_a_window():
 def test_gradients_match_small_changes():
     rng = np.random.default_rng(6)
     network = language_id.ByteNetwork.new(["a", "b", "c"], rng)
-    for name in ("bytes", "bias", "out", "out_bias"):
+    for name in ("bytes", "filters", "bias", "out", "out_bias"):
         setattr(network, name, getattr(network, name).astype(np.float64))
-    network.filters = [weights.astype(np.float64) for weights in network.filters]
     windows, labels = rng.integers(1, 20, (8, 30)), rng.integers(0, 3, 8)
 
     def loss():
