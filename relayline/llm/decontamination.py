@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relayline.llm.hashing import ALPHANUMERIC, hash_words, text_bytes
+from relayline.llm.words import text_slices
 from relayline.session import checkpoint_root
 
 WINDOW_WORDS = 13
@@ -247,7 +248,7 @@ def _scan(found: DataFrame, block: Broadcast, last: bool) -> DataFrame:
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in found.schema if f.name != "text" or not last])
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole)):
             _, hashes, bounds = hash_words(*text_bytes(batch.column("text")), ALPHANUMERIC)
             hits = block.value.scan(hashes, bounds)
             columns = {name: batch.column(name) for name in schema.names}
