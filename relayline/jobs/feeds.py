@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from relayline.jobs.common import RUN_TS, table, work_dir
 from relayline.operators.changes import valid_changes
 from relayline.streaming.archive import archive_stream
-from relayline.streaming.counts import finished_window_stream, read_finished_and_open
+from relayline.streaming.counts import finished_window_stream, read_finished_and_open, word_count_stream
 from relayline.streaming.dedup import distinct_archive_stream, read_distinct_archive
 from relayline.streaming.fan_out import StreamBranch, fan_out_report, stream_fan_out
+from relayline.streaming.runner import read_batches, wait_until_idle
 from relayline.streaming.sources import read_event_stream
 
 
@@ -75,6 +76,34 @@ def goods_feed_distinct_archive(spark: SparkSession, data_dir: str, root: str |
     return read_distinct_archive(spark, f"{base}/archive")
 
 
+def text_stream_word_counts(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = 8
+) -> DataFrame:
+    """Words of all documents, read as a stream: every micro-batch logs its own
+    counts, with no state carried over, and the log is totalled."""
+    base = root or work_dir(spark, "text_words")
+    stream = read_event_stream(spark, f"{data_dir.rstrip('/')}/documents.parquet", max_files_per_trigger=files_per_batch)
+    word_count_stream(stream, None, None, f"{base}/log", f"{base}/checkpoint", text="text", separator="[ \n]")
+    return read_batches(spark, f"{base}/log").groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def live_feed_archive(
+    spark: SparkSession, source: str, options: dict[str, str], root: str | None = None, idle_seconds: float = 3.0
+) -> DataFrame:
+    """Archive the events of a live source until it has sent nothing for
+    ``idle_seconds``; returns the lines of the archive.
+
+    ``source`` is the kind of source, such as a message broker's, with a column
+    ``body``. A run on the same ``root`` goes on after the last archived event.
+    """
+    base = root or work_dir(spark, "live_archive")
+    query, folder = archive_stream(
+        read_event_stream(spark, fmt=source, **options), f"{base}/history", f"{base}/checkpoint", trigger={"processingTime": "500 milliseconds"}
+    )
+    wait_until_idle(query, idle_seconds)
+    return spark.read.text(folder).select(F.col("value").alias("line"))
+
+
 # Reference SQL (DuckDB) over the input tables for the feed jobs.
 GOODS_FEED_ARCHIVE_SQL = "SELECT body AS line FROM goods_feed"
 LOGISTICS_FEED_ARCHIVE_SQL = "SELECT body AS line FROM logistics_feed"
@@ -93,3 +122,6 @@ WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND regexp_matches(body, '
   AND json_type(body, '$.op') = 'VARCHAR'
   AND lower(trim(json_extract_string(body, '$.op'))) IN ('insert', 'update', 'delete')
 """
+TEXT_STREAM_WORD_COUNTS_SQL = r"""
+SELECT word, count(*) AS count FROM (SELECT unnest(string_split_regex(text, '[ \n]')) AS word FROM documents) GROUP BY word
+"""

@@ -22,7 +22,7 @@ from relayline.operators.changes import (
     window_change_counts,
 )
 from relayline.operators.feeds import body_length_quantiles, distinct_per_group, heavy_keys
-from relayline.streaming.changes import current_table, sync_stream
+from relayline.streaming.changes import goods_rows, goods_table, read_depot_totals, sync_stream
 from relayline.streaming.sources import narrow_source, read_event_stream
 from relayline.streaming.windows import window_counts_stream
 
@@ -73,12 +73,26 @@ def goods_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def goods_stock_sync(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The goods table after streaming the whole change feed into it."""
+    """The goods table after streaming the whole change feed into it; a run on
+    the same ``root`` goes on from the newest version."""
     base = root or work_dir(spark, "goods_sync")
-    stock = table(spark, data_dir, "goods_stock")
+    goods = goods_table(spark, f"{base}/goods", table(spark, data_dir, "goods_stock"))
     feed = read_event_stream(spark, f"{data_dir.rstrip('/')}/goods_feed.parquet")
-    sync_stream(stock, feed, f"{base}/change_log", f"{base}/quarantine", f"{base}/checkpoint")
-    return current_table(spark, f"{base}/change_log", stock)
+    sync_stream(goods, feed, f"{base}/quarantine", f"{base}/checkpoint")
+    return goods_rows(goods)
+
+
+def depot_stock_totals(
+    spark: SparkSession, data_dir: str, feed_path: str | None = None, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Goods and units on hand per depot, kept up to date as the change feed
+    streams, ``files_per_batch`` files of ``feed_path`` per micro-batch."""
+    base = root or work_dir(spark, "depot_totals")
+    goods = goods_table(spark, f"{base}/goods", table(spark, data_dir, "goods_stock"))
+    path = feed_path or f"{data_dir.rstrip('/')}/goods_feed.parquet"
+    feed = read_event_stream(spark, path, max_files_per_trigger=files_per_batch)
+    sync_stream(goods, feed, f"{base}/quarantine", f"{base}/checkpoint", totals=f"{base}/totals")
+    return read_depot_totals(spark, f"{base}/totals")
 
 
 def goods_stock_sync_until(spark: SparkSession, data_dir: str, stop: datetime = SYNC_STOP) -> DataFrame:
@@ -191,6 +205,9 @@ _SYNC_SQL = (
     "UNION ALL SELECT goods_id, c.name, c.qty, c.depot, seq FROM w WHERE c.op <> 'delete'"
 )
 GOODS_STOCK_SYNC_SQL = _SYNC_SQL.format(changes=GOODS_CHANGES_SQL)
+DEPOT_STOCK_TOTALS_SQL = (
+    "SELECT depot, count(*) AS goods, CAST(sum(coalesce(qty, 0)) AS BIGINT) AS units FROM (" + GOODS_STOCK_SYNC_SQL + ") GROUP BY depot"
+)
 GOODS_STOCK_SYNC_UNTIL_SQL = _SYNC_SQL.format(
     changes="SELECT * FROM (" + GOODS_CHANGES_SQL + ") WHERE recv_ts < TIMESTAMPTZ '2026-03-15 00:00:00+00'"
 )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from relayline.jobs.common import table, work_dir
 from relayline.operators.feeds import distinct_per_group, parse_shipments, transit_times, window_word_counts
-from relayline.streaming.changes import current_status, latest_status_stream
-from relayline.streaming.counts import flush_open_windows, volume_monitor_stream
+from relayline.streaming.changes import current_status, latest_status_stream, status_table
+from relayline.streaming.counts import batch_log, volume_monitor_stream
 from relayline.streaming.runner import finish
 from relayline.streaming.sources import read_event_stream
 
@@ -43,8 +43,9 @@ def logistics_feed_to_table(spark: SparkSession, data_dir: str, path: str | None
 def logistics_latest_status(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One current row per waybill, kept up to date as the feed streams."""
     base = root or work_dir(spark, "waybill_status")
-    latest_status_stream(logistics_stream(spark, data_dir), f"{base}/status_log", f"{base}/checkpoint")
-    return current_status(spark, f"{base}/status_log")
+    status = status_table(spark, f"{base}/status")
+    latest_status_stream(status, logistics_stream(spark, data_dir), f"{base}/checkpoint")
+    return current_status(status)
 
 
 def logistics_distinct_waybills_daily_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,25 +69,21 @@ def feed_batch_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_word_counts(logistics_feed(spark, data_dir), "recv_ts", "5 seconds")
 
 
-def volume_monitor(
-    spark: SparkSession, data_dir: str, run_batches_path: str, root: str | None = None
-) -> DataFrame:
+def volume_monitor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Archive the logistics feed and log each 5-second arrival window with
     more than 2 events as a batch row of the latest run, as the feed streams.
 
-    ``run_batches_path`` is the writable batch log (a Parquet folder); the new
-    rows are appended to it and returned. The run id is read once at start;
-    the window still open when the feed ends is logged last.
+    The batch log is a versioned table started from ``run_batches``; its new
+    rows are returned. The run id is read once at start.
     """
     base = root or work_dir(spark, "volume_monitor")
     run_id = table(spark, data_dir, "runs").agg(F.max("id")).first()[0]
-    before = spark.read.parquet(run_batches_path).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    earlier = table(spark, data_dir, "run_batches")
+    log = batch_log(spark, f"{base}/run_batches", earlier)
     volume_monitor_stream(
-        logistics_stream(spark, data_dir), run_id, run_batches_path,
-        f"{base}/archive", f"{base}/open_windows", f"{base}/checkpoint", MONITOR_WIDTH_SECONDS,
+        logistics_stream(spark, data_dir), run_id, log, f"{base}/windows", f"{base}/archive", f"{base}/checkpoint", MONITOR_WIDTH_SECONDS
     )
-    flush_open_windows(spark, f"{base}/open_windows", run_id, run_batches_path, MONITOR_WIDTH_SECONDS)
-    return spark.read.parquet(run_batches_path).where(F.col("id") > before)
+    return log.read().where(F.col("id") > earlier.select(F.coalesce(F.max("id"), F.lit(0))).scalar())
 
 
 # Reference SQL (DuckDB) over the input tables for the logistics jobs.

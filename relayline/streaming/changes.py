@@ -1,17 +1,14 @@
-"""Keeping a table in step with a change feed, micro-batch by micro-batch.
-
-Each micro-batch is decoded once: bodies that are not valid changes go to the
-quarantine, and the valid ones are reduced to the latest change per key (a
-partial aggregate, so a hot key is pre-reduced on every task). Only that
-reduction is written, to the batch's own folder of an append-only change log
-(``<log>/batch_id=<n>``), once; a replay finds it written. Work per
-micro-batch therefore grows with the batch, not with the table.
-
-The table as of batch n is the base table merged with the latest change per
-key over log batches 0..n: the greatest ``seq`` wins, deletes stay in the log
-as tombstones, so a late, older change can neither revive nor overwrite a row.
-No version is ever rewritten, so readers of an older version are never
-disturbed. ``compact`` folds a log into a new base table when it grows long.
+"""Keeping tables in step with a feed, micro-batch by micro-batch.
+
+Every micro-batch writes a new version of a keyed table (``VersionedTable``)
+and of what is derived from it. Work per micro-batch grows with the batch and
+the rows it touches; the whole table is rewritten only when it has changed
+enough. A stopped stream resumes from its checkpoint and the newest version;
+a micro-batch that is delivered again finds its version written.
+
+In the goods table a key's greatest ``seq`` stands, deletes included, so a
+late, older change can neither revive nor overwrite a row. A loaded row beats
+a change with the same ``seq``.
 """
 
 from __future__ import annotations
@@ -21,136 +18,121 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from relayline.operators.changes import (
-    decode_changes,
-    initial_state,
-    latest_changes,
-    live_rows,
-    merge_changes,
-)
+from relayline.operators.changes import decode_changes
 from relayline.operators.feeds import parse_shipments
 from relayline.session import spread
-from relayline.streaming.runner import batch_path, foreach_batch, read_batches, write_once
+from relayline.streaming.runner import batch_path, foreach_batch, write_once
+from relayline.streaming.versions import VersionedTable
+
 
-CHANGE_LOG = "goods_id bigint, seq bigint, op string, name string, qty int, depot string"
+def goods_table(spark: SparkSession, root: str, stock: DataFrame | None = None) -> VersionedTable:
+    """The goods table under ``root``, started from ``stock`` if it is new.
+
+    Its rows are ``goods_id, seq, loaded, op, name, qty, depot``; deleted goods
+    keep a row. ``goods_rows`` gives the goods that exist.
+    """
+    table = VersionedTable(spark, root, ["goods_id"])
+    if stock is not None:
+        table.create(stock.select("goods_id", F.col("last_seq").alias("seq"), F.lit(True).alias("loaded"), F.lit("insert").alias("op"), "name", "qty", "depot"))
+    return table
 
 
-def read_log(
-    spark: SparkSession, log: str, schema: str, upto: int | None = None, after: int | None = None
-) -> DataFrame:
-    """The change log's rows of batches ``after < n <= upto``; empty before the first batch."""
-    df = read_batches(spark, log)
-    if df is None:
-        return spark.createDataFrame([], schema)
-    if upto is not None:
-        df = df.where(F.col("batch_id") <= upto)
-    if after is not None:
-        df = df.where(F.col("batch_id") > after)
-    return df.drop("batch_id")
+def goods_rows(table: VersionedTable, version: int | None = None) -> DataFrame:
+    """The existing goods as of a version: ``goods_id, name, qty, depot, last_seq``."""
+    return table.read(version).where("op <> 'delete'").select("goods_id", "name", "qty", "depot", F.col("seq").alias("last_seq"))
 
 
 def sync_stream(
-    stock: DataFrame,
+    table: VersionedTable,
     feed: DataFrame,
-    log: str,
     quarantine: str,
     checkpoint: str,
+    totals: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Apply the goods change feed as it streams: quarantine invalid bodies and
-    log each micro-batch's latest change per key."""
+    """Apply the goods change feed as it streams and quarantine invalid bodies.
+
+    With ``totals``, a folder, the goods and units of every depot are kept
+    there too (``read_depot_totals``).
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        tag = f"{checkpoint}#{batch_id}"
         decoded = decode_changes(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejected = decoded.where(~F.col("valid")).select("recv_ts", "host", "body")
             write_once(rejected, batch_path(quarantine, batch_id))
-            write_once(latest_changes(decoded.where("valid")), batch_path(log, batch_id))
+            valid = decoded.where("valid").select("goods_id", "seq", F.lit(False).alias("loaded"), "op", "name", "qty", "depot")
+            before = table.before(tag)
+            after = table.upsert(valid, tag)
+            if totals is not None:
+                _update_totals(_totals_table(table.spark, totals), table, before, after, decoded.where("valid").select("goods_id"), tag)
         finally:
             decoded.unpersist()
 
+    if totals is not None:
+        _start_totals(_totals_table(table.spark, totals), table)
     return foreach_batch(feed, apply, checkpoint, trigger)
 
 
-def current_table(
-    spark: SparkSession,
-    log: str,
-    stock: DataFrame,
-    upto: int | None = None,
-    base_state: DataFrame | None = None,
-    after: int | None = None,
-) -> DataFrame:
-    """The live goods table as of log batch ``upto`` (the latest by default).
+def _totals_table(spark: SparkSession, root: str) -> VersionedTable:
+    # ``version`` is that of the goods table; a depot's latest totals are the greatest row.
+    return VersionedTable(spark, root, ["depot"])
 
-    With ``base_state``, a table compacted through batch ``after``, only the
-    later log batches are applied on top of it.
-    """
-    changes = read_log(spark, log, CHANGE_LOG, upto, after if base_state is not None else None)
-    base = base_state if base_state is not None else initial_state(stock)
-    return live_rows(merge_changes(base, latest_changes(changes)))
 
+def _per_depot(goods: DataFrame, sign: int = 1) -> DataFrame:
+    return goods.where("op <> 'delete'").select(
+        "depot", F.lit(sign).cast("bigint").alias("goods"), (sign * F.coalesce("qty", F.lit(0)).cast("bigint")).alias("units")
+    )
 
-def compact(spark: SparkSession, log: str, stock: DataFrame, target: str, upto: int) -> DataFrame:
-    """Write the state as of batch ``upto`` (tombstones kept) as a new base
-    table at ``target``; later log batches then apply on top of it."""
-    changes = read_log(spark, log, CHANGE_LOG, upto)
-    merge_changes(initial_state(stock), latest_changes(changes)).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
 
+def _summed(parts: DataFrame, version: int) -> DataFrame:
+    sums = parts.groupBy("depot").agg(F.sum("goods").alias("goods"), F.sum("units").alias("units"))
+    return sums.select("depot", F.lit(version).alias("version"), "goods", "units")
 
-STATUS_LOG = (
-    "waybill string, event_time timestamp, recv_ts timestamp, body string, "
-    "status string, from_depot string, to_depot string"
-)
 
+def _start_totals(totals: VersionedTable, goods: VersionedTable) -> None:
+    if totals.newest() is None:
+        version = goods.newest()
+        totals.create(_summed(_per_depot(goods.read(version)), version))
 
-def _latest_events(events: DataFrame) -> DataFrame:
-    top = events.groupBy("waybill").agg(
-        F.max(F.struct("event_time", "recv_ts", "body", "status", "from_depot", "to_depot")).alias("e")
-    )
-    return top.select("waybill", "e.*")
 
+def _update_totals(totals: VersionedTable, goods: VersionedTable, before: int, after: int, touched: DataFrame, tag: str) -> None:
+    """Take back what the touched goods counted for before, add what they count for now."""
+    touched = touched.distinct()
+    old = goods.read(before).join(touched, "goods_id", "left_semi")
+    new = goods.read(after).join(touched, "goods_id", "left_semi")
+    known = totals.read(totals.before(tag)).select("depot", "goods", "units")
+    totals.upsert(_summed(known.unionByName(_per_depot(old, -1)).unionByName(_per_depot(new)), after), tag)
 
-def latest_status_stream(
-    feed: DataFrame, log: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Log each micro-batch's latest event per waybill as the logistics feed streams."""
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        events = parse_shipments(spread(batch), keep_body=True).where(
-            (F.col("waybill") != "") & F.col("event_time").isNotNull()
-        ).select(
-            "waybill", "event_time", "recv_ts", F.col("_body").alias("body"),
-            "status", "from_depot", "to_depot",
+def read_depot_totals(spark: SparkSession, totals: str) -> DataFrame:
+    """Goods and units on hand of every depot that has goods."""
+    return _totals_table(spark, totals).read().where("goods > 0").select("depot", "goods", "units")
+
+
+def status_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The latest event of every waybill: ``waybill, event_time, recv_ts, body, status, from_depot, to_depot``."""
+    table = VersionedTable(spark, root, ["waybill"])
+    table.create(
+        spark.createDataFrame(
+            [], "waybill string, event_time timestamp, recv_ts timestamp, body string, status string, from_depot string, to_depot string"
         )
-        write_once(_latest_events(events), batch_path(log, batch_id))
+    )
+    return table
 
-    return foreach_batch(feed, apply, checkpoint, trigger)
 
+def latest_status_stream(table: VersionedTable, feed: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep every waybill's latest event as the logistics feed streams."""
 
-def compact_status(spark: SparkSession, log: str, target: str, upto: int) -> DataFrame:
-    """Write the latest event per waybill as of batch ``upto`` as a new base at
-    ``target``; later log batches then apply on top of it."""
-    _latest_events(read_log(spark, log, STATUS_LOG, upto)).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        events = parse_shipments(spread(batch), keep_body=True).where((F.col("waybill") != "") & F.col("event_time").isNotNull())
+        rows = events.select("waybill", "event_time", "recv_ts", F.col("_body").alias("body"), "status", "from_depot", "to_depot")
+        table.upsert(rows, f"{checkpoint}#{batch_id}")
 
+    return foreach_batch(feed, apply, checkpoint, trigger)
 
-def current_status(
-    spark: SparkSession,
-    log: str,
-    upto: int | None = None,
-    base: DataFrame | None = None,
-    after: int | None = None,
-) -> DataFrame:
-    """One row per waybill, its latest event, status trimmed and upper-cased.
 
-    With ``base``, a log compacted through batch ``after``, only the later
-    batches are read on top of it.
-    """
-    events = read_log(spark, log, STATUS_LOG, upto, after if base is not None else None)
-    if base is not None:
-        events = base.unionByName(events)
-    latest = _latest_events(events)
-    return latest.select(
-        "waybill", F.upper(F.trim("status")).alias("status"), "event_time", "from_depot", "to_depot"
-    )
+def current_status(table: VersionedTable, version: int | None = None) -> DataFrame:
+    """One row per waybill, its latest event, status trimmed and upper-cased."""
+    return table.read(version).select("waybill", F.upper(F.trim("status")).alias("status"), "event_time", "from_depot", "to_depot")

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from relayline.operators.audit import consecutive_ids
 from relayline.operators.feeds import window_counts, window_word_counts
 from relayline.streaming.runner import batch_path, foreach_batch, read_batches, write_once
+from relayline.streaming.versions import VersionedTable
 
 
 def window_count_stream(
@@ -116,77 +117,62 @@ def finished_window_stream(
     return foreach_batch(feed, apply, checkpoint, trigger)
 
 
+def batch_log(spark: SparkSession, root: str, rows: DataFrame | None = None) -> VersionedTable:
+    """The batch log under ``root``, started from ``rows`` if it is new. A row's amount can only grow."""
+    log = VersionedTable(spark, root, ["id", "run_id", "batch_id", "ts"])
+    if rows is not None:
+        log.create(rows.select("id", "run_id", "batch_id", "ts", "amount"))
+    return log
+
+
 def volume_monitor_stream(
     feed: DataFrame,
     run_id: int,
-    run_batches: str,
+    log: VersionedTable,
+    windows: str,
     archive: str,
-    open_windows: str,
     checkpoint: str,
     width_seconds: int = 5,
     threshold: int = 2,
     body: str = "body",
     trigger: dict | None = None,
-    delay: str = "1 minute",
 ) -> StreamingQuery:
-    """Archive every body and, as windows finish, append each arrival window
-    with more than ``threshold`` events to the batch log ``run_batches`` as a
-    row of run ``run_id``.
-
-    A window stays open until one begins ``delay`` or more after its end, so
-    relays may deliver that much out of order. Rows later than that are
-    archived, but no longer counted with their window.
-
-    Each micro-batch archives its bodies once, adds its counts to the windows
-    left open by the previous batch, logs the finished busy windows with ids
-    continuing from the log's highest id (``busy_window_rows``; windows the
-    log already holds for the run are skipped, so a replayed batch adds
-    nothing) and carries the open windows on. The batch log is only read when
-    a busy window has finished.
+    """Archive every body and log each arrival window with more than
+    ``threshold`` events to the batch log, as a row of run ``run_id``.
+
+    The events of every window are kept under ``windows``, so rows count with
+    their window however late or far apart they come. A window is logged by
+    the micro-batch that takes it over the threshold; if more rows come later,
+    its amount is raised. Ids continue from the log's highest, in window order
+    within a micro-batch.
     """
-    spark = feed.sparkSession
-    width = f"{width_seconds} seconds"
+    counts = VersionedTable(feed.sparkSession, windows, ["window_start"])
+    counts.create(feed.sparkSession.createDataFrame([], "window_start timestamp, events bigint"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        tag = f"{checkpoint}#{batch_id}"
         cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_once(cached.select(F.col(body).alias("value")), batch_path(archive, batch_id), "text")
-            merged, done = _carry_windows(spark, window_counts(cached, "recv_ts", width), open_windows, batch_id, delay)
-            try:
-                busy = merged.where(done & (F.col("events") > threshold))
-                if not busy.isEmpty():
-                    existing = spark.read.parquet(run_batches)
-                    fresh = busy_window_rows(busy, run_id, existing, width_seconds, threshold)
-                    fresh.write.mode("append").parquet(run_batches)
-                write_once(merged.where(~done), batch_path(open_windows, batch_id))
-            finally:
-                merged.unpersist()
+            own = window_counts(cached, "recv_ts", f"{width_seconds} seconds").select("window_start", "events").persist()
+            touched = own.select("window_start")
+            known = counts.read(counts.before(tag)).join(touched, "window_start", "left_semi")
+            totals = own.unionByName(known).groupBy("window_start").agg(F.sum("events").alias("events"))
+            version = counts.upsert(totals, tag)
+            busy = counts.read(version).join(touched, "window_start", "left_semi").where(F.col("events") > threshold)
+            existing = log.read(log.before(tag))
+            fresh = busy_window_rows(busy, run_id, existing, width_seconds, threshold)
+            grown = existing.where(F.col("run_id") == run_id).drop("amount").join(
+                busy.select(window_number(F.col("window_start"), width_seconds).alias("batch_id"), F.col("events").alias("amount")), "batch_id"
+            )
+            log.upsert(fresh.unionByName(grown), tag)
+            own.unpersist()
         finally:
             cached.unpersist()
 
     return foreach_batch(feed, apply, checkpoint, trigger)
 
 
-def flush_open_windows(
-    spark: SparkSession,
-    open_windows: str,
-    run_id: int,
-    run_batches: str,
-    width_seconds: int = 5,
-    threshold: int = 2,
-) -> None:
-    """Log the busy windows still open after the last batch, when the feed has
-    ended; logging them again later adds nothing."""
-    carried = read_batches(spark, open_windows)
-    if carried is None:
-        return
-    latest = carried.select(F.max("batch_id")).scalar()
-    still_open = carried.where(F.col("batch_id") == latest).drop("batch_id")
-    existing = spark.read.parquet(run_batches)
-    fresh = busy_window_rows(still_open, run_id, existing, width_seconds, threshold)
-    fresh.write.mode("append").parquet(run_batches)
-
-
 def read_finished_and_open(spark: SparkSession, count_log: str, open_windows: str) -> DataFrame:
     """Every window: the finished ones from the count log plus those still
     open after the latest batch."""
@@ -245,14 +231,15 @@ def busy_window_rows(
 
 def word_count_stream(
     feed: DataFrame, time_column: str | None, width: str | None, log: str, checkpoint: str,
-    text: str = "body", trigger: dict | None = None,
+    text: str = "body", trigger: dict | None = None, separator: str = " ",
 ) -> StreamingQuery:
     """Word counts with no state carried over: per arrival window (partial per
-    micro-batch, summed on read), or with ``width=None`` per micro-batch."""
+    micro-batch, summed on read), or with ``width=None`` per micro-batch, cut
+    at every match of the pattern ``separator``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if width is None:
-            words = batch.select(F.explode(F.split(F.col(text), " ", -1)).alias("word"))
+            words = batch.select(F.explode(F.split(F.col(text), separator, -1)).alias("word"))
             counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count")).select(
                 F.lit(batch_id).cast("bigint").alias("batch"), "word", "count"
             )

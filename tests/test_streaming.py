@@ -5,16 +5,21 @@ the feed is cut into micro-batches."""
 from __future__ import annotations
 
 import tempfile
+import time
 from collections import Counter
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from relayline.jobs.feeds import live_feed_archive, text_stream_word_counts
 from relayline.operators.changes import sync_table, valid_changes
 from relayline.sinks.snapshot import snapshot_dir
+from relayline.sources.replay import FeedReplay, store_for_replay
 from relayline.streaming.archive import archive_stream
-from relayline.streaming.changes import compact, compact_status, current_status, current_table, latest_status_stream, sync_stream
-from relayline.streaming.counts import read_window_counts, window_count_stream
+from relayline.streaming.changes import (
+    current_status, goods_rows, goods_table, latest_status_stream, read_depot_totals, status_table, sync_stream,
+)
+from relayline.streaming.counts import batch_log, read_window_counts, volume_monitor_stream, window_count_stream
 from relayline.streaming.dedup import distinct_archive_stream, read_distinct_archive
 from relayline.streaming.fan_out import StreamBranch, fan_out_report, stream_fan_out
 from relayline.streaming.sources import read_event_stream
@@ -79,22 +84,24 @@ def test_sync_stream_matches_batch_sync_across_restarts(spark, sf01):
         goods.where(F.col("recv_ts") >= cuts[1]),
     ]
     slices[0].write.parquet(f"{landing}/a")
-    sync_stream(stock, read_event_stream(spark, watched(landing), schema=FEED), f"{root}/state", f"{root}/q", f"{root}/ck")
+    table = goods_table(spark, f"{root}/state", stock)
+    sync_stream(table, read_event_stream(spark, watched(landing), schema=FEED), f"{root}/q", f"{root}/ck", f"{root}/totals")
     slices[1].write.parquet(f"{landing}/b")
     slices[2].write.parquet(f"{landing}/c")
     stream = read_event_stream(spark, watched(landing), schema=FEED, max_files_per_trigger=1)
-    sync_stream(stock, stream, f"{root}/state", f"{root}/q", f"{root}/ck")
-    got = Counter(tuple(r) for r in current_table(spark, f"{root}/state", stock).collect())
+    # a new process resumes from what the table's folder holds
+    table = goods_table(spark, f"{root}/state", stock)
+    sync_stream(table, stream, f"{root}/q", f"{root}/ck", f"{root}/totals")
+    got = Counter(tuple(r) for r in goods_rows(table).collect())
     want = Counter(tuple(r) for r in sync_table(stock, valid_changes(goods)).collect())
     assert got == want
     # the version after the first batch is the first slice applied alone
-    first = Counter(tuple(r) for r in current_table(spark, f"{root}/state", stock, upto=0).collect())
+    first = Counter(tuple(r) for r in goods_rows(table, version=1).collect())
     assert first == Counter(tuple(r) for r in sync_table(stock, valid_changes(slices[0])).collect())
-    # a compacted base plus the rest of the log gives the same table
-    base = compact(spark, f"{root}/state", stock, f"{root}/base", upto=1)
-    assert base.where("deleted").count() > 0
-    rest = current_table(spark, f"{root}/state", stock, base_state=base, after=1)
-    assert Counter(tuple(r) for r in rest.collect()) == want
+    assert table.newest() == 3 and table.read().where("op = 'delete'").count() > 0
+    totals = {r.depot: (r.goods, r.units) for r in read_depot_totals(spark, f"{root}/totals").collect()}
+    recount = goods_rows(table).groupBy("depot").agg(F.count("*"), F.sum(F.coalesce("qty", F.lit(0)))).collect()
+    assert totals == {depot: (goods, units) for depot, goods, units in recount}
     quarantined = spark.read.parquet(f"{root}/q").count()
     assert quarantined + valid_changes(goods).count() == goods.count()
 
@@ -113,8 +120,8 @@ def test_window_counts_and_distinct_archive_across_batches(spark):
 
     stream = read_event_stream(spark, watched(landing), schema=FEED, max_files_per_trigger=1)
     distinct_archive_stream(stream, f"{root}/archive", f"{root}/ck2")
-    # a restart with a third file: its bodies were all seen before but one
-    stage(spark, landing, [(datetime(2026, 3, 9), "r", "b3"), (datetime(2026, 3, 9), "r", "fresh")], "p3")
+    # a restart with a third file: its bodies were all seen before but one, and one of them arrived earlier
+    stage(spark, landing, [(datetime(2026, 3, 9), "r", "b3"), (datetime(2026, 3, 9), "r", "fresh"), (datetime(2026, 2, 1), "r", "b5")], "p3")
     stream = read_event_stream(spark, watched(landing), schema=FEED, max_files_per_trigger=1)
     distinct_archive_stream(stream, f"{root}/archive", f"{root}/ck2")
     archived = read_distinct_archive(spark, f"{root}/archive").collect()
@@ -124,7 +131,7 @@ def test_window_counts_and_distinct_archive_across_batches(spark):
     first = {}
     for t, _, b in rows:
         first[b] = min(first.get(b, t), t)
-    assert got == first
+    assert got == first | {"b5": datetime(2026, 2, 1)}
 
 
 def test_latest_status_and_fan_out(spark):
@@ -139,13 +146,13 @@ def test_latest_status_and_fan_out(spark):
     ]
     late = [(t + timedelta(days=1), "r", "WB000000000001|CREATED|D-01|D-02|2026-03-01 09:00:00|1.5|late")]
     stage(spark, landing, rows, "p1")
-    latest_status_stream(read_event_stream(spark, watched(landing), schema=FEED), f"{root}/state", f"{root}/ck")
+    table = status_table(spark, f"{root}/state")
+    latest_status_stream(table, read_event_stream(spark, watched(landing), schema=FEED), f"{root}/ck")
     stage(spark, landing, late, "p2")
-    latest_status_stream(read_event_stream(spark, watched(landing), schema=FEED), f"{root}/state", f"{root}/ck")
-    got = [tuple(r) for r in current_status(spark, f"{root}/state").collect()]
+    latest_status_stream(table, read_event_stream(spark, watched(landing), schema=FEED), f"{root}/ck")
+    got = [tuple(r) for r in current_status(table).collect()]
     assert got == [("WB000000000001", "DISPATCHED", datetime(2026, 3, 1, 11), "D-01", "D-02")]
-    base = compact_status(spark, f"{root}/state", f"{root}/base", upto=0)
-    assert [tuple(r) for r in current_status(spark, f"{root}/state", base=base, after=0).collect()] == got
+    assert [tuple(r) for r in current_status(status_table(spark, f"{root}/state"), version=1).collect()] == got
 
     branches = [
         StreamBranch("archive", lambda b: b.select(F.col("body").alias("value")), f"{root}/fa", "text"),
@@ -194,20 +201,26 @@ def test_live_source_streams_into_an_archive(spark):
     assert {"0", "1", "2", "3", "4"} <= {r.value for r in spark.read.text(folder).collect()}
 
 
-def test_volume_monitor_counts_rows_of_overlapping_files_together(spark):
-    from relayline.streaming.counts import flush_open_windows, volume_monitor_stream
+BATCH_LOG = "id bigint, run_id bigint, batch_id bigint, ts timestamp, amount bigint"
+
+
+def monitor(spark, root, log):
+    stream = read_event_stream(spark, watched(f"{root}/landing"), schema=FEED, max_files_per_trigger=1)
+    volume_monitor_stream(stream, 20, log, f"{root}/windows", f"{root}/archive", f"{root}/ck")
+
 
+def test_volume_monitor_counts_rows_of_overlapping_files_together(spark):
     root, t = scratch(), datetime(2026, 3, 2)
-    log = f"{root}/run_batches"
-    spark.createDataFrame([], "id bigint, run_id bigint, batch_id bigint, ts timestamp, amount bigint").write.parquet(log)
-    # made-up arrivals: each relay's file holds half of the window at t and runs on past it
-    stage(spark, f"{root}/landing", [(t + timedelta(seconds=s), "r1", "x") for s in (0, 1, 8)], "p1")
+    log = batch_log(spark, f"{root}/run_batches", spark.createDataFrame([], BATCH_LOG))
+    # made-up arrivals: each relay's file holds half of the window at t, with a row minutes later in between
+    stage(spark, f"{root}/landing", [(t + timedelta(seconds=s), "r1", "x") for s in (0, 1, 300)], "p1")
     stage(spark, f"{root}/landing", [(t + timedelta(seconds=s), "r2", "x") for s in (2, 3, 90)], "p2")
-    stream = read_event_stream(spark, watched(f"{root}/landing"), schema=FEED, max_files_per_trigger=1)
-    volume_monitor_stream(stream, 20, log, f"{root}/archive", f"{root}/open", f"{root}/ck")
-    assert [(r.ts, r.amount) for r in spark.read.parquet(log).collect()] == [(t, 4)]
-    flush_open_windows(spark, f"{root}/open", 20, log)
-    assert spark.read.parquet(log).count() == 1
+    monitor(spark, root, log)
+    assert [(r.id, r.ts, r.amount) for r in log.read().collect()] == [(1, t, 4)]
+    # a row that comes even later raises the amount of the same log row
+    stage(spark, f"{root}/landing", [(t + timedelta(seconds=4), "r3", "late")], "p3")
+    monitor(spark, root, batch_log(spark, f"{root}/run_batches"))
+    assert [(r.id, r.ts, r.amount) for r in log.read().collect()] == [(1, t, 5)]
 
 
 def test_per_batch_counts_and_words(spark):
@@ -253,30 +266,46 @@ def test_finished_windows_are_logged_once_with_their_full_count(spark):
 
 
 def test_volume_monitor_logs_each_busy_window_once(spark):
-    from relayline.streaming.counts import flush_open_windows, volume_monitor_stream
-
     root = scratch()
     landing = f"{root}/landing"
-    log = f"{root}/run_batches"
-    spark.createDataFrame(
-        [(7, 1, 3, datetime(2026, 3, 1), 4)], "id bigint, run_id bigint, batch_id bigint, ts timestamp, amount bigint"
-    ).write.parquet(log)
+    log = batch_log(spark, f"{root}/run_batches", spark.createDataFrame([(7, 1, 3, datetime(2026, 3, 1), 4)], BATCH_LOG))
     t = datetime(2026, 3, 2)
     burst = [(t + timedelta(milliseconds=100 * i), "r", f"e{i}") for i in range(4)]      # window t: 4 rows
     spill = [(t + timedelta(seconds=5, milliseconds=900), "r", "s1")]                    # window t+5 starts
     later = [(t + timedelta(seconds=6), "r", "s2"), (t + timedelta(seconds=7), "r", "s3"),
              (t + timedelta(seconds=12), "r", "quiet")]                                   # t+5 gets 3 rows
     stage(spark, landing, burst + spill, "p1")
-
-    def run():
-        stream = read_event_stream(spark, watched(landing), schema=FEED, max_files_per_trigger=1)
-        volume_monitor_stream(stream, 20, log, f"{root}/archive", f"{root}/open", f"{root}/ck")
-
-    run()
+    monitor(spark, root, log)
     stage(spark, landing, later, "p2")
-    run()
-    flush_open_windows(spark, f"{root}/open", 20, log)
-    flush_open_windows(spark, f"{root}/open", 20, log)
-    rows = sorted((r.id, r.run_id, r.ts, r.amount) for r in spark.read.parquet(log).where("id > 7").collect())
+    monitor(spark, root, log)
+    monitor(spark, root, log)
+    rows = sorted((r.id, r.run_id, r.ts, r.amount) for r in log.read().where("id > 7").collect())
     assert rows == [(8, 20, t, 4), (9, 20, t + timedelta(seconds=5), 3)]
     assert spark.read.text(f"{root}/archive").count() == len(burst + spill + later)
+
+
+def test_live_feed_is_archived_once_across_restarts(spark):
+    root = scratch()
+    rows = [(t, host, body) for t, host, body in feed_rows(400, body=lambda i: "" if i % 50 == 0 else f"é {i % 90}")]
+    store_for_replay(spark.createDataFrame(rows, FEED).repartition(3), f"{root}/events")
+    FeedReplay.register(spark)
+    # the first run stops while events are still being sent
+    options = {"folder": f"{root}/events", "since": str(time.time()), "rate": "30"}
+    events = read_event_stream(spark, fmt="feed_replay", **options)
+    query, folder = archive_stream(events, f"{root}/live/history", f"{root}/live/checkpoint", trigger={"processingTime": "200 milliseconds"})
+    while not any(p["numInputRows"] for p in query.recentProgress):
+        query.awaitTermination(0.1)
+    query.stop()
+    assert 0 < spark.read.text(folder).count() < len(rows)
+    lines = live_feed_archive(spark, "feed_replay", options, f"{root}/live", idle_seconds=2)
+    assert Counter(r.line for r in lines.collect()) == Counter(body for _, _, body in rows)
+
+
+def test_words_of_a_text_stream_are_cut_at_blanks_and_line_feeds(spark):
+    root = scratch()
+    texts = [("a  b\nA",), ("",), (None,), (" a\tb",)]
+    spark.createDataFrame(texts, "text string").coalesce(1).write.parquet(f"{root}/flat/documents.parquet")
+    counts = text_stream_word_counts(spark, f"{root}/flat", f"{root}/words")
+    assert {r.word: r["count"] for r in counts.collect()} == {"a": 1, "": 3, "b": 1, "A": 1, "a\tb": 1}
+    again = text_stream_word_counts(spark, f"{root}/flat", f"{root}/words")
+    assert sorted(again.collect()) == sorted(counts.collect())
