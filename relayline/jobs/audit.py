@@ -10,6 +10,7 @@ from relayline.jobs.common import RUN_TS, table, work_dir
 from relayline.operators.audit import (
     close_runs,
     counts_by_source,
+    daily_volumes,
     dedup_batches,
     latest_row,
     orphan_rows,
@@ -50,6 +51,16 @@ SELECT r.id,
        CASE WHEN r.state = 1 THEN coalesce(t.total, 0) ELSE r.amount END AS amount
 FROM runs r LEFT JOIN t ON t.run_id = r.id
 """
+RUN_VOLUME_TREND_SQL = """
+WITH t AS (SELECT run_id, sum(amount) AS total FROM run_counts GROUP BY run_id)
+SELECT job_name, CAST(time_start AS DATE) AS day, count(*) AS runs, CAST(sum(coalesce(amount, total, 0)) AS BIGINT) AS rows_moved
+FROM runs LEFT JOIN t ON run_id = id WHERE state = 0 GROUP BY 1, 2
+"""
+
+
+def run_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed runs and the rows they moved, per job and day."""
+    return daily_volumes(table(spark, data_dir, "runs"), table(spark, data_dir, "run_counts"))
 
 
 def run_batches_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

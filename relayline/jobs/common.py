@@ -22,7 +22,7 @@ DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
 # Tables whose rows need CPU-heavy parsing (JSON, delimited text).
-PARSED_TABLES = {"goods_feed", "logistics_feed", "roster_lines", "roster_json"}
+PARSED_TABLES = {"goods_feed", "logistics_feed", "transfer_feed", "roster_lines", "roster_json"}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

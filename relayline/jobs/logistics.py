@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayline.jobs.common import table, work_dir
-from relayline.operators.feeds import distinct_per_group, parse_shipments, transit_times, window_word_counts
+from relayline.operators.feeds import depot_stays, distinct_per_group, outages, parse_shipments, transit_times, window_word_counts
 from relayline.streaming.changes import current_status, latest_status_stream, status_table
 from relayline.streaming.counts import batch_log, volume_monitor_stream
 from relayline.streaming.runner import finish
@@ -64,6 +64,17 @@ def logistics_transit_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return transit_times(parse_shipments(logistics_feed(spark, data_dir)))
 
 
+def relay_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a relay delivered nothing for more than an hour, and the backlog it
+    sent within five seconds of its return."""
+    return outages(logistics_feed(spark, data_dir))
+
+
+def logistics_depot_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long waybills that change depots wait there, per depot and day."""
+    return depot_stays(parse_shipments(table(spark, data_dir, "transfer_feed")))
+
+
 def feed_batch_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per 5-second arrival window, no state across windows."""
     return window_word_counts(logistics_feed(spark, data_dir), "recv_ts", "5 seconds")
@@ -119,6 +130,20 @@ LOGISTICS_VOLUME_MONITOR_SQL = (
     "SELECT (SELECT max(id) FROM run_batches) + row_number() OVER (ORDER BY ts) AS id, "
     "(SELECT max(id) FROM runs) AS run_id, CAST(floor(epoch(ts) / 5) AS BIGINT) AS batch_id, ts, amount FROM w"
 )
+RELAY_OUTAGES_SQL = """
+WITH a AS (SELECT host, recv_ts, lag(recv_ts) OVER (PARTITION BY host ORDER BY recv_ts) AS before FROM logistics_feed WHERE host IS NOT NULL)
+SELECT host, before AS silent_from, recv_ts AS silent_to,
+  (SELECT count(*) FROM logistics_feed f WHERE f.host = a.host AND f.recv_ts >= a.recv_ts AND f.recv_ts < a.recv_ts + INTERVAL 5 SECOND) AS backlog
+FROM a WHERE recv_ts - before > INTERVAL 1 HOUR
+"""
+LOGISTICS_DEPOT_DWELL_SQL = (
+    "WITH e AS (SELECT waybill, upper(trim(status)) AS status, event_time, min(to_depot) AS depot FROM ("
+    + SHIPMENTS_SQL.replace("logistics_feed", "transfer_feed")
+    + ") WHERE waybill <> '' AND event_time IS NOT NULL AND upper(trim(status)) IN ('ARRIVED', 'DISPATCHED') GROUP BY ALL), "
+    "n AS (SELECT *, lead(status) OVER w AS next, lead(event_time) OVER w AS left_at FROM e WINDOW w AS (PARTITION BY waybill ORDER BY event_time, status)) "
+    "SELECT depot, CAST(event_time AS DATE) AS day, count(*) AS stays, sum(epoch_us(left_at) - epoch_us(event_time)) / 3600000000.0 AS hours "
+    "FROM n WHERE status = 'ARRIVED' AND next = 'DISPATCHED' GROUP BY 1, 2"
+)
 LOGISTICS_TRANSIT_TIMES_SQL = (
     "SELECT waybill, d AS dispatched_at, e AS delivered_at, (epoch_us(e) - epoch_us(d)) / 3600000000.0 AS hours FROM ("
     "SELECT waybill, min(event_time) FILTER (WHERE upper(trim(status)) = 'DISPATCHED') AS d, "

@@ -7,8 +7,9 @@ import json
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from relayline.functions.numbers import parse_double, parse_int, parse_long
 from relayline.jobs.common import (
@@ -30,7 +31,7 @@ from relayline.sinks.catalog import create_table, insert_into_table
 from relayline.sinks.countlog import append_counts
 from relayline.sinks.jdbc import write_jdbc
 from relayline.sinks.snapshot import write_snapshot
-from relayline.sources.json import infer_json_schema, parse_json_lines
+from relayline.sources.json import infer_json_schema, load_json_lines, parse_json_lines
 from relayline.sources.text import parse_delimited
 
 ROSTER_TYPES = {"id": "bigint", "age": "int", "score": "double"}
@@ -184,6 +185,33 @@ def roster_json_load(
     return accepted
 
 
+def roster_json_inferred_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """JSON roster lines loaded into a new catalog table whose columns and types come from the lines.
+
+    Returns the students in the table read back: ids and scores as numbers,
+    ages as text, since some lines quote them. Fields that no line has are NULL.
+    """
+    name = target or unique_name("roster_inferred")
+    load_json_lines(roster_json(spark, data_dir), keep=["file_name", "line_no"]).write.format("parquet").saveAsTable(name)
+    stored = spark.table(name)
+
+    def field(column: str, kind: str, inside: str | None = None) -> Column:
+        found = {f.name: f.dataType for f in stored.schema.fields}.get(column)
+        if found is None or inside and not (isinstance(found, StructType) and inside in found.names):
+            return F.lit(None).cast(kind)
+        return (F.col(column)[inside] if inside else F.col(column)).try_cast(kind)
+
+    return stored.select(
+        "file_name",
+        "line_no",
+        field("id", "bigint").alias("id"),
+        field("name", "string").alias("name"),
+        field("age", "string").alias("age"),
+        field("score", "double").alias("score"),
+        field("address", "string", "city").alias("city"),
+    )
+
+
 def roster_json_to_snapshot(
     spark: SparkSession, data_dir: str, path: str | None = None, run_ts: datetime = RUN_TS
 ) -> DataFrame:
@@ -381,6 +409,12 @@ ROSTER_UPSERT_STUDENTS_SQL = (
     "CASE WHEN w.id IS NULL THEN s.updated_at ELSE TIMESTAMPTZ '2026-03-29 12:00:00+00' END AS updated_at "
     "FROM student_db s FULL OUTER JOIN w ON s.id = w.id"
 )
+ROSTER_JSON_INFERRED_LOAD_SQL = r"""
+SELECT file_name, line_no, TRY_CAST(json_extract_string(line, '$.id') AS BIGINT) AS id, json_extract_string(line, '$.name') AS name,
+  json_extract_string(line, '$.age') AS age, TRY_CAST(json_extract_string(line, '$.score') AS DOUBLE) AS score,
+  json_extract_string(line, '$.address.city') AS city
+FROM roster_json WHERE json_valid(line) AND json_type(line) = 'OBJECT' AND regexp_matches(line, '^\s*\{')
+"""
 ROSTER_JSON_LOAD_SQL = r"""
 WITH o AS (
   SELECT file_name, line_no, line FROM roster_json

@@ -134,6 +134,19 @@ def close_runs(runs: DataFrame, totals: DataFrame, end_ts: datetime | Column) ->
     )
 
 
+def daily_volumes(runs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per job and UTC day of start, the closed runs and the rows they moved:
+    their recorded amount or, without one, their total in the count log."""
+    closed = runs.where("state = 0")
+    missing = closed.where("amount IS NULL").select(F.col("id").alias("run_id"))
+    totals = total_rows(counts.join(missing, "run_id", "left_semi")).select(F.col("run_id").alias("id"), F.col("amount").alias("_total"))
+    return (
+        closed.join(totals, "id", "left")
+        .groupBy("job_name", F.to_date("time_start").alias("day"))
+        .agg(F.count("*").alias("runs"), F.sum(F.coalesce("amount", "_total", F.lit(0))).alias("rows_moved"))
+    )
+
+
 def consecutive_ids(
     df: DataFrame,
     order_by: list[str],

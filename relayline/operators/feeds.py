@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from relayline.operators.columns import split_fields
 
@@ -78,6 +79,62 @@ def window_word_counts(df: DataFrame, time_column: str, width: str, text: str =
     return words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def outages(feed: DataFrame, hours: int = 1, backlog_seconds: int = 5) -> DataFrame:
+    """Times of more than ``hours`` between two arrivals of one host, and the
+    rows that the host delivered in the first seconds after each.
+
+    Arrivals in the same stretch of ``hours`` are never that far apart, so
+    only each stretch's first and last arrival can be next to an outage. That
+    is a partial aggregate: a host with most of the feed is reduced on every
+    task, and the window sees one row per host and stretch.
+    """
+    width = hours * 3_600_000_000
+    arrivals = feed.where(F.col("host").isNotNull()).select("host", F.unix_micros("recv_ts").alias("at"))
+    stretches = arrivals.groupBy("host", F.expr(f"at div {width}").alias("stretch")).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    in_order = Window.partitionBy("host").orderBy("stretch")
+    silent = (
+        stretches.withColumn("silent_from", F.lag("last").over(in_order))
+        .where(F.col("first") - F.col("silent_from") > width)
+        .select("host", "silent_from", F.col("first").alias("silent_to"))
+    )
+    # Joined by whole spans of seconds; the first seconds after an outage lie in two of them at most.
+    span = backlog_seconds * 1_000_000
+    spans = silent.select("*", F.expr(f"explode(array(silent_to div {span}, silent_to div {span} + 1)) AS span"))
+    counted = arrivals.groupBy("host", "at").agg(F.count("*").alias("rows")).withColumn("span", F.expr(f"at div {span}"))
+    return (
+        counted.join(spans, ["host", "span"])
+        .where(f"at >= silent_to AND at < silent_to + {span}")
+        .groupBy("host", "silent_from", "silent_to")
+        .agg(F.sum("rows").alias("backlog"))
+        .select("host", F.timestamp_micros("silent_from").alias("silent_from"), F.timestamp_micros("silent_to").alias("silent_to"), "backlog")
+    )
+
+
+def depot_stays(shipments: DataFrame) -> DataFrame:
+    """Per depot and day, the waybills that arrived and were sent on next: their
+    number and the hours they waited.
+
+    A stay is an ARRIVED event followed by a DISPATCHED one of the same
+    waybill; it belongs to the depot and day of the arrival. Repeated
+    deliveries are reduced first, so a waybill has two rows per second at most
+    however often its events are sent.
+    """
+    status = F.upper(F.trim("status"))
+    events = (
+        shipments.where((F.col("waybill") != "") & F.col("event_time").isNotNull() & status.isin("ARRIVED", "DISPATCHED"))
+        .groupBy("waybill", "event_time", status.alias("status"))
+        .agg(F.min("to_depot").alias("depot"))
+    )
+    in_order = Window.partitionBy("waybill").orderBy("event_time", "status")
+    stays = events.select(
+        "depot", "event_time", "status", F.lead("status").over(in_order).alias("next"), F.lead("event_time").over(in_order).alias("left_at")
+    ).where("status = 'ARRIVED' AND next = 'DISPATCHED'")
+    waited = F.unix_micros("left_at") - F.unix_micros("event_time")
+    return stays.groupBy("depot", F.to_date("event_time").alias("day")).agg(
+        F.count("*").alias("stays"), (F.sum(waited) / F.lit(3_600_000_000.0)).alias("hours")
+    )
+
+
 def body_length_quantiles(feed: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per relay and UTC day: rows and approximate p50, p90, p99 of body length
     in characters. Each quantile is an observed length whose rank is within

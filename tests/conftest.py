@@ -15,7 +15,7 @@ from pyspark.sql import Row, SparkSession
 
 TABLES = [
     "roster_lines", "roster_json", "student_db", "goods_stock", "goods_feed",
-    "logistics_feed", "runs", "run_batches", "run_counts",
+    "logistics_feed", "transfer_feed", "documents", "runs", "run_batches", "run_counts",
 ]
 
 

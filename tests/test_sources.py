@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
+from datetime import datetime, timedelta
 
+import pytest
+
+from relayline.operators.feeds import depot_stays, outages
 from relayline.sources import read_delimited, read_json
-from relayline.sources.json import infer_json_schema
+from relayline.sources.json import infer_json_schema, inferred_schema, load_json_lines
 from relayline.sources.text import read_lines
 
 
@@ -67,3 +72,53 @@ def test_inference_follows_the_reader_on_awkward_input(spark):
     from relayline.sources.json import schema_paths
 
     assert got == dict(schema_paths(reader))
+
+
+@pytest.mark.parametrize("scores, kind", [
+    (["1", "2.0", "3"], "double"), (["88.0", "90"], "double"), (["1", "2"], "bigint"), (["1", "2e0"], "double"),
+    (["12345678901234567890", "1"], "decimal(20,0)"), (["1", '"a: 1.5, b"'], "string"), (["[1, 2.0]", "[3]"], "array<double>"),
+])
+def test_fractions_among_integers_give_doubles(spark, scores, kind):
+    lines = spark.createDataFrame([(f'{{"x": {{"score": {score}}}, "{"n" * 9000}": "long, 1.5, text"}}',) for score in scores], "line string")
+    assert inferred_schema(lines)["x"].dataType["score"].dataType.simpleString() == kind
+
+
+def test_numbers_keep_their_digits_in_mixed_columns(spark):
+    # made-up lines: quoted and bare numbers in one column, and lines that are no single object
+    texts = ['{"age": 17, "a": {"b": 1}}', '{"age": "17"}', '{"age": 1.50}', '{"age": null}', '{"age": "x\\u00e9"}', '[{"age": 1}]', '{"age": 1} {', ""]
+    rows = load_json_lines(spark.createDataFrame([(t,) for t in texts], "line string")).select("age").collect()
+    assert sorted(str(r.age) for r in rows) == ["1.50", "17", "17", "None", "xé"]
+
+
+def test_outages_are_found_whatever_the_share_of_a_host(spark):
+    rng, start = random.Random(3), datetime(2026, 3, 1)
+    rows, at = [], start
+    for _ in range(300):  # made-up arrivals of one busy relay, with silences around an hour long
+        at += timedelta(microseconds=rng.choice([0, 1, 10**6, 5 * 10**6, 3_600_000_000, 3_600_000_001, 9_000_000_000]))
+        rows += [(at, "busy", "x")] * rng.choice([1, 1, 3])
+    rows += [(start, "quiet", "x"), (start, None, "x"), (start + timedelta(hours=5), None, "x")]
+    times = sorted(t for t, host, _ in rows if host == "busy")
+    expected = {
+        ("busy", a, b, sum(b <= t < b + timedelta(seconds=5) for t in times))
+        for a, b in zip(times[:-1], times[1:]) if b - a > timedelta(hours=1)
+    }
+    feed = spark.createDataFrame(rows, "recv_ts timestamp, host string, body string").repartition(4)
+    assert {tuple(r) for r in outages(feed).collect()} == expected
+
+
+def test_stays_match_brute_force_on_unordered_and_repeated_events(spark):
+    rng, start = random.Random(4), datetime(2026, 3, 1, 22)
+    events = [(f"w{rng.randrange(3)}", rng.choice(["ARRIVED", " dispatched", "CREATED"]), rng.choice("ab"), start + timedelta(minutes=20 * rng.randrange(12))) for _ in range(60)]
+    once = {}
+    for waybill, status, depot, at in events:
+        if status != "CREATED":
+            key = (waybill, at, status.strip().upper())
+            once[key] = min(once.get(key, depot), depot)
+    expected, keys = {}, sorted(once)
+    for this, following in zip(keys[:-1], keys[1:]):
+        if this[0] == following[0] and this[2] == "ARRIVED" and following[2] == "DISPATCHED":
+            n, hours = expected.get((once[this], this[1].date()), (0, 0))
+            expected[once[this], this[1].date()] = (n + 1, hours + (following[1] - this[1]).total_seconds() / 3600)
+    df = spark.createDataFrame(events * 2, "waybill string, status string, to_depot string, event_time timestamp").repartition(4)
+    found = {(r.depot, r.day): (r.stays, r.hours) for r in depot_stays(df).collect()}
+    assert found.keys() == expected.keys() and all(found[k] == pytest.approx(expected[k]) for k in found)
