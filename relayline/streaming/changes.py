@@ -22,7 +22,7 @@ from relayline.operators.changes import decode_changes
 from relayline.operators.feeds import parse_shipments
 from relayline.session import spread
 from relayline.streaming.runner import batch_path, foreach_batch, write_once
-from relayline.streaming.versions import VersionedTable
+from relayline.streaming.versions import VersionedTable, greatest_rows
 
 
 def goods_table(spark: SparkSession, root: str, stock: DataFrame | None = None) -> VersionedTable:
@@ -66,7 +66,7 @@ def sync_stream(
             before = table.before(tag)
             after = table.upsert(valid, tag)
             if totals is not None:
-                _update_totals(_totals_table(table.spark, totals), table, before, after, decoded.where("valid").select("goods_id"), tag)
+                _update_totals(_totals_table(table.spark, totals), table, before, after, tag)
         finally:
             decoded.unpersist()
 
@@ -97,11 +97,11 @@ def _start_totals(totals: VersionedTable, goods: VersionedTable) -> None:
         totals.create(_summed(_per_depot(goods.read(version)), version))
 
 
-def _update_totals(totals: VersionedTable, goods: VersionedTable, before: int, after: int, touched: DataFrame, tag: str) -> None:
+def _update_totals(totals: VersionedTable, goods: VersionedTable, before: int, after: int, tag: str) -> None:
     """Take back what the touched goods counted for before, add what they count for now."""
-    touched = touched.distinct()
-    old = goods.read(before).join(touched, "goods_id", "left_semi")
-    new = goods.read(after).join(touched, "goods_id", "left_semi")
+    changes = goods.changes(after)
+    old = goods.read(before).join(changes, "goods_id", "left_semi")
+    new = greatest_rows(old.unionByName(changes), goods.keys)
     known = totals.read(totals.before(tag)).select("depot", "goods", "units")
     totals.upsert(_summed(known.unionByName(_per_depot(old, -1)).unionByName(_per_depot(new)), after), tag)
 

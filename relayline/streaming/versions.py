@@ -82,6 +82,10 @@ class VersionedTable:
         rows = self.spark.read.parquet(*folders)
         return rows if version == whole else greatest_rows(rows, self.keys)
 
+    def changes(self, version: int) -> DataFrame:
+        """The rows that ``upsert`` was given for a version, the greatest of each key."""
+        return self.spark.read.parquet(*finished_attempts(self.spark, f"{self.root}/changes", version))
+
     def create(self, rows: DataFrame) -> None:
         """Write the first version, unless the table exists already."""
         if self.newest() is None:
@@ -104,10 +108,9 @@ class VersionedTable:
         old = self.manifest(version - 1)
         changes = batch_path(f"{self.root}/changes", version)
         write_once(greatest_rows(rows, self.keys), changes)
-        changed = old.changed + self.spark.read.parquet(*finished_attempts(self.spark, f"{self.root}/changes", version)).count()
+        changed = old.changed + self.changes(version).count()
         if changed > CHANGED_SHARE * old.rows or version - old.whole >= CHANGE_SETS:
-            added = self.spark.read.parquet(*finished_attempts(self.spark, f"{self.root}/changes", version))
-            self._write_whole(greatest_rows(self.read(version - 1).unionByName(added), self.keys), version, tag)
+            self._write_whole(greatest_rows(self.read(version - 1).unionByName(self.changes(version)), self.keys), version, tag)
         else:
             self._commit(version, old._replace(changed=changed, tag=tag))
         return version

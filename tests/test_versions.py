@@ -76,7 +76,7 @@ def test_depot_totals_match_a_recount_after_a_crash_between_both_tables(spark):
         for _ in range(2):
             before = goods.before(f"{number}")
             after = goods.upsert(batch, f"{number}")
-            _update_totals(totals, goods, before, after, batch.select("goods_id"), f"{number}")
+            _update_totals(totals, goods, before, after, f"{number}")
         recount = defaultdict(lambda: [0, 0])
         for row in goods.read().where("op <> 'delete'").collect():
             recount[row.depot][0] += 1
