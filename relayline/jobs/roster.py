@@ -31,8 +31,11 @@ from relayline.sinks.catalog import create_table, insert_into_table
 from relayline.sinks.countlog import append_counts
 from relayline.sinks.jdbc import write_jdbc
 from relayline.sinks.snapshot import write_snapshot
+from relayline.sources.jdbc import read_jdbc
 from relayline.sources.json import infer_json_schema, load_json_lines, parse_json_lines
 from relayline.sources.text import parse_delimited
+from relayline.streaming.database import append_stream_once
+from relayline.streaming.sources import read_event_stream
 
 ROSTER_TYPES = {"id": "bigint", "age": "int", "score": "double"}
 ROSTER_COLUMNS = ["id", "name", "age", "score"]
@@ -185,6 +188,31 @@ def roster_json_load(
     return accepted
 
 
+def load_new_rosters(
+    spark: SparkSession,
+    text_folder: str,
+    json_folder: str,
+    url: str,
+    target: str,
+    checkpoint: str,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Append the rosters that arrived since the last run to a database table; returns the table.
+
+    The folders hold Parquet files of ``file_name, line_no, line``, delimited
+    text in one and JSON lines in the other. The checkpoint remembers which
+    files were loaded, so a run reads only new ones, and a run that is
+    repeated after a failure adds no second copy. Keep the checkpoint as long
+    as the table. JSON lines that are not one object are left out.
+    """
+    lines = "file_name STRING, line_no BIGINT, line STRING"
+    place = ["file_name", "line_no"]
+    text = parse_delimited(read_event_stream(spark, text_folder, schema=lines), ROSTER_SCHEMA, ",", keep=place)
+    objects = parse_json_lines(read_event_stream(spark, json_folder, schema=lines), ROSTER_SCHEMA, keep=place)
+    append_stream_once(text.unionByName(objects), url, target, checkpoint, properties)
+    return read_jdbc(spark, url, target, properties)
+
+
 def roster_json_inferred_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """JSON roster lines loaded into a new catalog table whose columns and types come from the lines.
 
@@ -430,6 +458,10 @@ SELECT file_name, line_no,
   CASE WHEN json_type(line, '$.tags') = 'ARRAY' THEN CAST(json_extract(line, '$.tags') AS VARCHAR[]) END AS tags
 FROM o
 """
+LOAD_NEW_ROSTERS_SQL = (
+    "WITH r AS (" + LENIENT_ROSTER_SQL + " UNION ALL SELECT file_name, line_no, id, name, TRY_CAST(age AS INTEGER), score FROM ("
+    + ROSTER_JSON_LOAD_SQL + ")) SELECT file_name, line_no, id, name, age, CASE WHEN isfinite(score) THEN score END AS score FROM r"
+)
 COUNT_SOURCE_ROWS_SQL = r"""
 SELECT 'roster_lines' AS source, count(*) AS amount FROM roster_lines
 UNION ALL SELECT 'roster_json', count(*) FROM roster_json
