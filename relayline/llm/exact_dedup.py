@@ -8,6 +8,8 @@ digests and ids are shuffled, never texts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +17,16 @@ from relayline.session import new_work_dir
 
 
 class DigestIndex:
-    """A catalog table ``(digest BINARY, keep_id)`` of every text seen so far.
+    """A catalog table ``(digest BINARY, keep_id, batch STRING)`` of every text seen so far.
 
-    ``buckets`` is fixed when the table is first written; choose it so that a
-    bucket of the full index fits a task.
+    ``buckets`` is fixed when the table is created; choose it so that a
+    bucket of the full index fits a task. One batch is added at a time.
     """
 
     def __init__(self, spark: SparkSession, table: str, buckets: int = 64):
         self.spark, self.table, self.buckets = spark, table, buckets
 
-    def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", batch: str | None = None) -> DataFrame:
         """Decide which rows of a batch stay, and add their texts to the index.
 
         Returns one row per input row: the id, ``keep_id`` (the row that stands
@@ -35,24 +37,30 @@ class DigestIndex:
         of the batch does. Rows that repeat an id with the same text share one
         decision. A null id stays only where all ids of the text are null. An
         empty batch gives no rows and leaves the index as it is.
+
+        Name the ``batch`` to be able to repeat it: a batch added again under
+        its name, after a failure or not, gets the same decisions as at first.
         """
+        batch = batch or uuid.uuid4().hex
+        self._create(docs.schema[id_col].dataType.simpleString())
         digests = self._written(
             docs.select(F.col(id_col).alias("id"), F.unhex(_text_sha256(text_col)).alias("digest")),
             "digests",
         )
         groups = digests.groupBy("digest").agg(F.max("id").alias("batch_id"), F.count(F.lit(1)).alias("group_size"))
-        if self.spark.catalog.tableExists(self.table):
-            known = self.spark.table(self.table)
-            fresh = groups.join(known.hint("merge"), "digest", "left_anti").select("digest", F.col("batch_id").alias("keep_id"))
-            fresh = self._written(fresh, "fresh")
-            earlier = groups.join(known.hint("merge"), "digest").select("digest", "keep_id", F.lit(False).alias("fresh"))
-            standing = self._written(fresh.withColumn("fresh", F.lit(True)).unionByName(earlier), "standing")
-            groups = groups.join(standing, "digest")
-        else:
-            fresh = groups.select("digest", F.col("batch_id").alias("keep_id"))
-            groups = groups.withColumns({"keep_id": F.col("batch_id"), "fresh": F.lit(True)})
-        self._append(fresh)
-        return digests.join(groups, "digest").select(
+        # Dealt like the index, so that only the batch is shuffled.
+        groups = self._written(groups, "groups")
+        dealt = groups.repartition(self.buckets, "digest")
+        index = self.spark.table(self.table)
+        earlier = index.where(F.col("batch") != batch).hint("merge")
+        fresh = self._written(dealt.join(earlier, "digest", "left_anti").select("digest", F.col("batch_id").alias("keep_id")), "fresh")
+        known = dealt.join(earlier, "digest").select("digest", "keep_id", F.lit(False).alias("fresh"))
+        standing = self._written(fresh.withColumn("fresh", F.lit(True)).unionByName(known), "standing")
+        # What a broken-off attempt at this batch has added is not added again.
+        own = index.where(F.col("batch") == batch).hint("merge")
+        missing = fresh.repartition(self.buckets, "digest").join(own, "digest", "left_anti")
+        self._append(self._written(missing.withColumn("batch", F.lit(batch)), "missing"))
+        return digests.join(groups.join(standing, "digest"), "digest").select(
             F.col("id").alias(id_col),
             "keep_id",
             "group_size",
@@ -60,6 +68,12 @@ class DigestIndex:
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
 
+    def _create(self, id_type: str) -> None:
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id {id_type}, batch STRING) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS"
+        )
+
     def _append(self, fresh: DataFrame) -> None:
         (
             fresh.repartition(self.buckets, "digest")

@@ -30,10 +30,14 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, folder)
 
 
-def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents stay when equal texts are reduced to one, decided by a new digest index."""
-    index = exact_dedup.DigestIndex(spark, unique_name("text_digests"))
-    return index.add(_table(spark, data_dir, "documents"))
+def exact_copies(spark: SparkSession, data_dir: str, index_table: str | None = None) -> DataFrame:
+    """Which documents stay when equal texts are reduced to one.
+
+    With an ``index_table``, texts that other folders brought to it count as
+    copies too; without one, a new index is made.
+    """
+    index = exact_dedup.DigestIndex(spark, index_table or unique_name("text_digests"))
+    return index.add(_table(spark, data_dir, "documents"), batch=data_dir)
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
