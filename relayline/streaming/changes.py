@@ -14,15 +14,15 @@ a change with the same ``seq``.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from relayline.operators.changes import decode_changes
 from relayline.operators.feeds import parse_shipments
 from relayline.session import spread
-from relayline.streaming.runner import batch_path, foreach_batch, write_once
-from relayline.streaming.versions import VersionedTable, greatest_rows
+from relayline.streaming.runner import batch_path, committed, foreach_batch, newest_batch, read_batches, write_once
+from relayline.streaming.versions import VersionedTable
 
 
 def goods_table(spark: SparkSession, root: str, stock: DataFrame | None = None) -> VersionedTable:
@@ -66,49 +66,53 @@ def sync_stream(
             before = table.before(tag)
             after = table.upsert(valid, tag)
             if totals is not None:
-                _update_totals(_totals_table(table.spark, totals), table, before, after, tag)
+                _update_totals(totals, table, before, after)
         finally:
             decoded.unpersist()
 
     if totals is not None:
-        _start_totals(_totals_table(table.spark, totals), table)
+        _start_totals(totals, table)
     return foreach_batch(feed, apply, checkpoint, trigger)
 
 
-def _totals_table(spark: SparkSession, root: str) -> VersionedTable:
-    # ``version`` is that of the goods table; a depot's latest totals are the greatest row.
-    return VersionedTable(spark, root, ["depot"])
-
-
-def _per_depot(goods: DataFrame, sign: int = 1) -> DataFrame:
+def _per_depot(goods: DataFrame, sign: Column | None = None) -> DataFrame:
+    sign = F.lit(1) if sign is None else sign
     return goods.where("op <> 'delete'").select(
-        "depot", F.lit(sign).cast("bigint").alias("goods"), (sign * F.coalesce("qty", F.lit(0)).cast("bigint")).alias("units")
+        "depot", sign.cast("bigint").alias("goods"), (sign * F.coalesce("qty", F.lit(0)).cast("bigint")).alias("units")
     )
 
 
-def _summed(parts: DataFrame, version: int) -> DataFrame:
-    sums = parts.groupBy("depot").agg(F.sum("goods").alias("goods"), F.sum("units").alias("units"))
-    return sums.select("depot", F.lit(version).alias("version"), "goods", "units")
+def _summed(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("depot").agg(F.sum("goods").alias("goods"), F.sum("units").alias("units"))
 
 
-def _start_totals(totals: VersionedTable, goods: VersionedTable) -> None:
-    if totals.newest() is None:
+def _start_totals(totals: str, goods: VersionedTable) -> None:
+    """The totals of every version of the goods table are a batch of that number under ``totals``."""
+    if newest_batch(goods.spark, totals) is None:
         version = goods.newest()
-        totals.create(_summed(_per_depot(goods.read(version)), version))
+        write_once(_summed(_per_depot(goods.read(version))), batch_path(totals, version))
 
 
-def _update_totals(totals: VersionedTable, goods: VersionedTable, before: int, after: int, tag: str) -> None:
+def _update_totals(totals: str, goods: VersionedTable, before: int, after: int) -> None:
     """Take back what the touched goods counted for before, add what they count for now."""
-    changes = goods.changes(after)
-    old = goods.read(before).join(changes, "goods_id", "left_semi")
-    new = greatest_rows(old.unionByName(changes), goods.keys)
-    known = totals.read(totals.before(tag)).select("depot", "goods", "units")
-    totals.upsert(_summed(known.unionByName(_per_depot(old, -1)).unionByName(_per_depot(new)), after), tag)
+    if committed(goods.spark, batch_path(totals, after)):
+        return
+    earlier, changes = goods.history(before), goods.changes(after)
+    row = F.struct(*[name for name in earlier.columns if name not in goods.keys])
+    rows = earlier.select("goods_id", row.alias("old"), row.alias("new"), F.lit(False).alias("changed")).unionByName(
+        changes.select("goods_id", F.lit(None).alias("old"), row.alias("new"), F.lit(True).alias("changed"))
+    )
+    touched = rows.groupBy("goods_id").agg(F.max("old").alias("old"), F.max("new").alias("new"), F.max("changed").alias("changed"))
+    signed = F.array(F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")), F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")))
+    parts = _per_depot(touched.where("changed").select(F.inline(signed)).select("sign", "row.*"), F.col("sign"))
+    known = read_batches(goods.spark, totals, batch_id=before).select("depot", "goods", "units")
+    write_once(_summed(known.unionByName(parts)), batch_path(totals, after))
 
 
 def read_depot_totals(spark: SparkSession, totals: str) -> DataFrame:
     """Goods and units on hand of every depot that has goods."""
-    return _totals_table(spark, totals).read().where("goods > 0").select("depot", "goods", "units")
+    newest = read_batches(spark, totals, batch_id=newest_batch(spark, totals))
+    return newest.where("goods > 0").select("depot", "goods", "units")
 
 
 def status_table(spark: SparkSession, root: str) -> VersionedTable:

@@ -15,13 +15,12 @@ they may be reading is ever changed.
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayline.streaming.runner import batch_path, committed, finished_attempts, write_once
+from relayline.streaming.runner import batch_path, committed, finished_attempts, newest_batch, write_once
 
 # A version is written whole when the changes since the last whole one exceed
 # this share of it, or when there are this many sets of them.
@@ -59,8 +58,7 @@ class VersionedTable:
     def newest(self) -> int | None:
         """The number of the newest version, from 0; None before the first."""
         if self._newest is None:
-            found = finished_attempts(self.spark, f"{self.root}/versions")
-            self._newest = max((int(re.search(r"batch_id=(\d+)", folder)[1]) for folder in found), default=None)
+            self._newest = newest_batch(self.spark, f"{self.root}/versions")
         following = 0 if self._newest is None else self._newest + 1
         while committed(self.spark, batch_path(f"{self.root}/versions", following)):
             self._newest, following = following, following + 1
@@ -75,12 +73,16 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the newest."""
         version = self.newest() if version is None else version
+        rows = self.history(version)
+        return rows if self.manifest(version).whole == version else greatest_rows(rows, self.keys)
+
+    def history(self, version: int) -> DataFrame:
+        """The last whole table up to a version and all changes since; each key's greatest row stands."""
         whole = self.manifest(version).whole
         folders = finished_attempts(self.spark, f"{self.root}/whole", whole)
         for changed in range(whole + 1, version + 1):
             folders += finished_attempts(self.spark, f"{self.root}/changes", changed)
-        rows = self.spark.read.parquet(*folders)
-        return rows if version == whole else greatest_rows(rows, self.keys)
+        return self.spark.read.parquet(*folders)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that ``upsert`` was given for a version, the greatest of each key."""

@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from relayline.streaming import versions
-from relayline.streaming.changes import _start_totals, _totals_table, _update_totals, goods_table, read_depot_totals
+from relayline.streaming.changes import _start_totals, _update_totals, goods_table, read_depot_totals
 from relayline.streaming.runner import batch_path
 from relayline.streaming.versions import VersionedTable
 
@@ -62,7 +62,7 @@ def test_depot_totals_match_a_recount_after_a_crash_between_both_tables(spark):
     changes = "goods_id bigint, seq bigint, loaded boolean, op string, name string, qty int, depot string"
     stock = spark.createDataFrame([(1, "a", 5, "D1", 1), (2, "b", None, None, 1)], "goods_id bigint, name string, qty int, depot string, last_seq bigint")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    goods, totals = goods_table(spark, f"{root}/goods", stock), _totals_table(spark, f"{root}/totals")
+    goods, totals = goods_table(spark, f"{root}/goods", stock), f"{root}/totals"
     _start_totals(totals, goods)
     rng = random.Random(2)
     for number in range(4):
@@ -76,7 +76,7 @@ def test_depot_totals_match_a_recount_after_a_crash_between_both_tables(spark):
         for _ in range(2):
             before = goods.before(f"{number}")
             after = goods.upsert(batch, f"{number}")
-            _update_totals(totals, goods, before, after, f"{number}")
+            _update_totals(totals, goods, before, after)
         recount = defaultdict(lambda: [0, 0])
         for row in goods.read().where("op <> 'delete'").collect():
             recount[row.depot][0] += 1
