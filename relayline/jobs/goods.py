@@ -163,7 +163,7 @@ def watermarked_counts_from(
     cores = spark.sparkContext.defaultParallelism
     feed = read_event_stream(
         spark, feed_path, max_files_per_trigger=max_files_per_trigger,
-        partitions=cores if narrow_source(spark, feed_path) else None,
+        partitions=cores if narrow_source(spark, feed_path, max_files=max_files_per_trigger) else None,
     )
     window_counts_stream(feed, f"{base}/counts", f"{base}/checkpoint", "10 minutes", delay)
     return spark.read.parquet(f"{base}/counts")

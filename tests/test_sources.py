@@ -9,9 +9,11 @@ from datetime import datetime, timedelta
 import pytest
 
 from relayline.operators.feeds import depot_stays, outages
+from relayline.session import new_work_dir
 from relayline.sources import read_delimited, read_json
 from relayline.sources.json import infer_json_schema, inferred_schema, load_json_lines
 from relayline.sources.text import read_lines
+from relayline.streaming.sources import narrow_source
 
 
 def folder_with(files: dict[str, str]) -> str:
@@ -122,3 +124,9 @@ def test_stays_match_brute_force_on_unordered_and_repeated_events(spark):
     df = spark.createDataFrame(events * 2, "waybill string, status string, to_depot string, event_time timestamp").repartition(4)
     found = {(r.depot, r.day): (r.stays, r.hours) for r in depot_stays(df).collect()}
     assert found.keys() == expected.keys() and all(found[k] == pytest.approx(expected[k]) for k in found)
+
+
+def test_a_micro_batch_of_few_files_is_narrow_though_the_folder_is_wide(spark):
+    folder = new_work_dir(spark, "many-files")
+    spark.range(1000).repartition(4 * spark.sparkContext.defaultParallelism).write.parquet(folder)
+    assert narrow_source(spark, folder, max_files=1)
