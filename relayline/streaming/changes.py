@@ -58,7 +58,9 @@ def sync_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tag = f"{checkpoint}#{batch_id}"
-        decoded = decode_changes(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        # Valid bodies are not needed again, so they are not stored.
+        body = F.when(~F.col("valid"), F.col("body"))
+        decoded = decode_changes(spread(batch)).withColumn("body", body).drop("event_ts").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejected = decoded.where(~F.col("valid")).select("recv_ts", "host", "body")
             write_once(rejected, batch_path(quarantine, batch_id))
