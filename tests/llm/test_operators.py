@@ -108,6 +108,23 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicate_groups(frame(spark, [])).count() == 0
 
 
+def test_comparisons_grow_with_the_copies_of_a_text_not_with_their_pairs(spark, monkeypatch):
+    # An invented text, copied with three words changed each time and once with one: only that copy is similar to all.
+    rng, copies, compared = random.Random(5), 200, []
+    original = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(copies):
+        own = list(original)
+        for part in range(1 if i == 70 else 3):
+            own[60 * part + rng.randrange(10, 50)] = f"changed{i}x{part}"
+        texts.append((i, " ".join(own)))
+    verified = near_duplicates.verified
+    monkeypatch.setattr(near_duplicates, "verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    result = near_duplicates.near_duplicate_groups(frame(spark, texts)).collect()
+    assert {row["component_id"] for row in result} == {0} and len(result) == copies
+    assert sum(compared) < 3 * copies
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     page = (
         "<html><head><title>t</title><style>p{}</style></head><body><div class='menu'><a href=x>Home</a></div><div id=content><h1>A &amp; B</h1>"
