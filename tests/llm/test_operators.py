@@ -1,11 +1,13 @@
 """Every training-data operator against a plain version of its rule, on small rows made up for the tests."""
 
 import hashlib
+import itertools
 import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +71,24 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
         start += len(ids)
 
 
+def test_words_around_line_breaks_and_signs_are_encoded_once():
+    import os
+
+    encoder = token_files.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    words = ["apple", "don't", "Größe", "x1", "<|endoftext|>", "ж"]
+    pairs = [f"so {a}{signs}{breaks}{b} on" for a in words for b in words for signs in ("", ".", "?!", "'") for breaks in ("\n", "\n\n", "\n\n\n")]
+    texts = [*pairs, "", "\n", "a\n", "a \nb", "a\n b", "a  b", "a\r\nb c", "a b\n"]
+    expected = [np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert encoder.encode(pa.array(texts)) == expected
+
+    given, array = [], encoder._array
+    encoder._array = lambda text: given.append(text) or array(text)
+    stems = ["".join(letters) for letters in itertools.product("abcdef", repeat=2)]
+    encoder.encode(pa.array(["so " + " ".join(f"{a}.\n{b}," for a in stems for b in stems)]))
+    # The text has over 10,000 characters, but only 36 different words.
+    assert sum(map(len, given)) < 500
+
+
 def test_decontamination_matches_brute_force_in_any_blocks(spark):
     rng = random.Random(2)
     texts = [(i, " ".join(rng.choices("abcde", k=40))) for i in range(60)] + [(98, None), (99, "")]
